@@ -39,6 +39,6 @@ def tf_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tokens: lower-case, cut at runs of characters other than [A-Za-z0-9_], keep 2+ characters.
 TOKENIZE_CORPUS_SQL = """
 SELECT sentence AS text,
-       list_filter(regexp_split_to_array(lower(sentence), '[^a-zA-Z0-9_]+'), x -> length(x) >= 2) AS tokens
+       list_filter(regexp_split_to_array(lower(sentence), '[^a-zA-Z0-9_]+'), lambda x: length(x) >= 2) AS tokens
 FROM headline_corpus WHERE sentence IS NOT NULL AND sentiment IS NOT NULL
 """

@@ -1,0 +1,30 @@
+"""Replaying the corpus onto the news topic at a bounded rate."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from newslens.operators.feed import SYNTHETIC_SOURCE
+
+DEFAULT_RATE = 10
+
+
+def replay_stream(spark: SparkSession, positioned: DataFrame, rows_per_second: int = DEFAULT_RATE,
+                  source: str = SYNTHETIC_SOURCE) -> DataFrame:
+    """An endless stream of news records cycling through ``positioned`` headlines.
+
+    ``positioned`` is the output of :func:`newslens.operators.corpus.shuffle_rows`
+    (``position, headline``).  Spark's rate source emits ``rows_per_second``
+    sequence numbers stamped with their emission time; number ``k`` sends the
+    headline at position ``k mod n``, so the order is the seeded shuffle and
+    the timestamp is the send time.  Persist ``positioned`` (or store it
+    bucketed on ``position``) so each micro-batch joins a ready table.
+    """
+    n = positioned.count()
+    if n == 0:
+        raise ValueError("nothing to replay")
+    ticks = (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+             .select(F.pmod(F.col("value"), F.lit(n)).alias("position"),
+                     F.unix_millis("timestamp").alias("timestamp")))
+    return (ticks.join(positioned, "position")
+            .select("headline", "timestamp", F.lit(source).alias("source")))
