@@ -11,8 +11,6 @@ SENTIMENTS = ("positive", "negative", "neutral")
 LATEST_LIMIT = 50
 # Relative rank error 1/10,000 for the approximate percentiles.
 PERCENTILE_ACCURACY = 10_000
-# Target relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def _sentiment_counts() -> list[Column]:
@@ -83,11 +81,19 @@ def confidence_quantiles(results: DataFrame) -> DataFrame:
 
 
 def distinct_headlines_by_source(results: DataFrame) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct headlines per source."""
-    est = F.approx_count_distinct("headline", DISTINCT_RSD)
-    return (results.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), est.alias("_d"))
-            .select("source", "rows", F.least(F.col("_d"), F.col("rows")).cast("long")
-                    .alias("distinct_headlines")))
+    """Exact rows and the number of distinct headline hashes per source.
+
+    Headlines are reduced to 64-bit ``xxhash64`` values, de-duplicated per
+    (source, hash) with a map-side partial aggregate, then counted per
+    source.  The shuffle carries 8-byte keys rather than whole headlines and
+    a hot source is spread over many tasks by its hashes; the only error is
+    a 64-bit collision.  A HyperLogLog sketch is cheaper but can miss by one
+    in a group of ten, which is 10% there.
+    """
+    pairs = (results.select("source", F.xxhash64("headline").alias("_h"))
+             .groupBy("source", "_h").agg(F.count(F.lit(1)).alias("_n")))
+    return (pairs.groupBy("source")
+            .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_headlines")))
 
 
 def ingest_lag_quantiles(parsed: DataFrame, late_ms: int = 600_000) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+import pytest
+
+from newslens.plans import corpus, evaluation, feed, features, reports, topic
+from tests.helpers import duck, rows_of
+
+MODULES = [corpus, features, feed, topic, reports, evaluation]
+PAIRS = [(m, name) for m in MODULES for name in dir(m)
+         if name.endswith("_SQL") and not name.startswith("_")]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
+def test_job_matches_reference_sql(spark, request, folder, module, name):
+    data_dir = request.getfixturevalue(folder)
+    job = getattr(module, name[:-len("_SQL")].lower() + "_job")
+    expected = duck(data_dir).execute(getattr(module, name)).fetchall()
+    got = job(spark, data_dir).collect()
+    assert rows_of(got) == rows_of(expected)
+
+
+def test_ordered_reports_keep_their_order(spark, sf001):
+    minutes = [r["time"] for r in reports.sentiment_per_minute_job(spark, sf001).collect()]
+    assert minutes == sorted(minutes)
+    labels = [r["label"] for r in corpus.label_distribution_job(spark, sf001).collect()]
+    assert labels == sorted(labels)
+    latest = reports.latest_headlines_job(spark, sf001).collect()
+    expected = duck(sf001).execute(reports.LATEST_HEADLINES_SQL).fetchall()
+    assert [tuple(r) for r in rows_of([latest[0]])] == rows_of([expected[0]])
+    assert [r["headline"] for r in latest] == [r[2] for r in expected]
