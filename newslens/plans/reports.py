@@ -89,3 +89,8 @@ FROM sentiment_results GROUP BY ALL HAVING count(*) > 1
 DEDUPE_RESULTS_TABLE_SQL = """
 SELECT DISTINCT headline, sentiment, confidence, ingested_at, source FROM sentiment_results
 """
+
+SENTIMENT_COUNTS_SQL = """
+SELECT""" + _COUNTS + """
+FROM sentiment_results
+"""

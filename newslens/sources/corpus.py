@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.schemas import CORPUS
 
+# Spark's CSV reader maps a field equal to its null marker to null.  With the
+# default marker "" a quoted "" would read as null too, so the marker is a
+# private-use character that no text field holds: the parser hands it over
+# only for an empty unquoted field.
+NULL_MARKER = "\ue000"
+
 
 def read_corpus_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read UTF-8 CSV with a header and double-quoted fields, inner quotes doubled.
@@ -21,5 +27,7 @@ def read_corpus_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
             .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
+            .option("nullValue", NULL_MARKER)
+            .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
             .csv(path))

@@ -42,3 +42,13 @@ def odd(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="newslens-test-run-")
+
+
+@pytest.fixture(scope="session")
+def small_model(spark, tiny):
+    """A model trained on the smallest corpus, shared by scoring tests."""
+    from newslens.operators.corpus import clean_corpus
+    from newslens.operators.training import model_labels, train_model
+    corpus = clean_corpus(spark.read.parquet(os.path.join(tiny, "headline_corpus.parquet")))
+    model, metrics = train_model(corpus)
+    return model, model_labels(model), metrics
