@@ -16,6 +16,11 @@ def sentiment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_totals(results(spark, data_dir))
 
 
+def sentiment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three counts alone, as the live totals stream keeps them."""
+    return R.sentiment_totals(results(spark, data_dir)).select(*R.SENTIMENTS)
+
+
 def sentiment_per_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_per_minute(results(spark, data_dir))
 
