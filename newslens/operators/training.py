@@ -15,6 +15,9 @@ from newslens.operators.corpus import (DEFAULT_SEED, DEFAULT_TEST_FRACTION, atta
 MAX_ITER = 100
 REG_PARAM = 0.01
 TRAINED = "trained"
+# Each optimiser iteration is one Spark job over the training rows, so small
+# corpora fit fastest in few partitions; large ones use every core.
+ROWS_PER_FIT_PARTITION = 50_000
 
 
 def label_indexer(input_col: str = "label", output_col: str = "label_index") -> StringIndexer:
@@ -92,14 +95,19 @@ def train_model(corpus: DataFrame, seed: int = DEFAULT_SEED,
                 test_fraction: float = DEFAULT_TEST_FRACTION, **params):
     """Split the cleaned corpus, weight the training rows, fit, and evaluate.
 
-    Returns ``(model, metrics)``.  The training split is persisted because the
-    class counts and every fitting pass read it.
+    Returns ``(model, metrics)``.  The weighted training split is persisted
+    because every fitting pass reads it, in one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows (at most the cluster's parallelism); the
+    row count comes from the class counts, which the weights need anyway.
     """
     split = split_train_test(corpus, test_fraction, seed)
     train = split.where(F.col("split") == "train").select("text", "label")
     test = split.where(F.col("split") == "test").select("text", "label")
-    weighted = attach_weights(train, class_weights(train))
-    weighted = weighted.repartition(weighted.sparkSession.sparkContext.defaultParallelism).persist()
+    weights = class_weights(train)
+    n_rows = weights.agg(F.sum("count")).first()[0] or 0
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(parallelism, -(-n_rows // ROWS_PER_FIT_PARTITION)))
+    weighted = attach_weights(train, weights).repartition(partitions).persist()
     try:
         model = fit_classifier(weighted, **params)
     finally:

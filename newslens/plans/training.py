@@ -13,6 +13,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from newslens.functions.partitioning import spread
 from newslens.operators import feed as FD
 from newslens.operators import topic as TP
 from newslens.operators.scoring import score_to_results
@@ -77,7 +78,7 @@ def fit_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_headlines_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored held-out headline; one row per input row."""
     model, labels = trained_model(spark, data_dir)
-    rows = read_table(spark, data_dir, "holdout_predictions").select(
+    rows = spread(read_table(spark, data_dir, "holdout_predictions")).select(
         "row_id", F.coalesce(F.col("text"), F.lit("")).alias("text"),
         F.lit(None).cast("long").alias("ingested_at"), F.lit(None).cast("string").alias("source"))
     scored = score_to_results(model, labels, rows, keep=["row_id"])

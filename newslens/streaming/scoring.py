@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newslens.functions.partitioning import spread
 from newslens.operators.scoring import score_to_results
 from newslens.operators.topic import parse_news_topic
 from newslens.streaming.runner import DEFAULT_TRIGGER, start_foreach_batch
@@ -27,10 +28,29 @@ def score_stream(raw: DataFrame, model: PipelineModel, labels: list[str],
     return score_to_results(model, labels, parsed, keep=list(keep))
 
 
+class ScoringBatchWriter(ResultsBatchWriter):
+    """Score one micro-batch of raw topic records and write it.
+
+    The raw batch is spread over the cluster's cores first, then parsed and
+    scored, so a micro-batch arriving in a few partitions (a few Kafka
+    partitions or files) still uses every core for the model.
+    """
+
+    def __init__(self, root: str, model: PipelineModel, labels: list[str],
+                 keep: tuple[str, ...] = RECORD_KEY):
+        super().__init__(root, keep, labels)
+        self.model = model
+
+    def scored(self, raw_batch: DataFrame) -> DataFrame:
+        return score_stream(spread(raw_batch), self.model, self.labels, tuple(self.keep))
+
+    def __call__(self, raw_batch: DataFrame, batch_id: int) -> None:
+        super().__call__(self.scored(raw_batch), batch_id)
+
+
 def start_scoring(raw: DataFrame, model: PipelineModel, labels: list[str], sink_root: str,
                   checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                  keep: tuple[str, ...] = RECORD_KEY, writer: ResultsBatchWriter | None = None
-                  ) -> StreamingQuery:
+                  keep: tuple[str, ...] = RECORD_KEY) -> StreamingQuery:
     """Score ``raw`` every trigger into the replay-safe folders under ``sink_root``.
 
     Valid rows go to ``results``, rows breaking the table rules to
@@ -38,8 +58,7 @@ def start_scoring(raw: DataFrame, model: PipelineModel, labels: list[str], sink_
     ``batch_counts``.  Offsets and commits live in ``checkpoint``; after a
     restart the last uncommitted batch is replayed and overwrites its output.
     """
-    writer = writer or ResultsBatchWriter(sink_root, keep)
-    return start_foreach_batch(score_stream(raw, model, labels, keep), writer, checkpoint, trigger)
+    return start_foreach_batch(raw, ScoringBatchWriter(sink_root, model, labels, keep), checkpoint, trigger)
 
 
 def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame:
