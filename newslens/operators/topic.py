@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from newslens.schemas import NEWS_JSON, SOURCE_DEFAULT, SOURCE_MAX_CHARS
 
 
+def _payload(records: DataFrame) -> Column:
+    """The value bytes read as a news JSON object (a struct column)."""
+    text = F.expr("make_valid_utf8(CAST(value AS STRING))")
+    return F.from_json(text, NEWS_JSON)
+
+
 def parse_news(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``value`` bytes -> ``text``, ``ingested_at``, ``source`` (nothing filtered).
 
@@ -17,9 +23,7 @@ def parse_news(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     gives all nulls.
     """
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
-    text = F.expr("make_valid_utf8(CAST(value AS STRING))")
-    d = F.from_json(text, NEWS_JSON)
-    return records.select(*keep, d.alias("_d")).select(
+    return records.select(*keep, _payload(records).alias("_d")).select(
         *keep, F.col("_d.headline").alias("text"), F.col("_d.timestamp").alias("ingested_at"),
         F.col("_d.source").alias("source"))
 
@@ -30,7 +34,19 @@ def drop_empty_text(parsed: DataFrame, col: str = "text") -> DataFrame:
 
 
 def parse_news_topic(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    return drop_empty_text(parse_news(records, keep))
+    """:func:`parse_news` keeping only records with a non-empty headline.
+
+    The filter is applied inside ``inline`` over a one-element array.  A plain
+    ``where`` on the parsed column would be pushed below the parse by the
+    optimiser and parse every value three times (twice for the filter, once
+    for the output); this way each value is parsed once.
+    """
+    keep = keep if keep is not None else ["topic_partition", "msg_offset"]
+    kept = F.filter(F.array(_payload(records)),
+                    lambda d: d["headline"].isNotNull() & (F.length(d["headline"]) > 0))
+    return (records.select(*keep, F.inline(kept))
+            .select(*keep, F.col("headline").alias("text"), F.col("timestamp").alias("ingested_at"),
+                    "source"))
 
 
 def check_results(df: DataFrame, text_col: str = "text") -> DataFrame:
