@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from newslens.functions.timefmt import millis_to_timestamp, minute_start
 from newslens.schemas import RESULT_COLUMNS
@@ -109,3 +109,21 @@ def ingest_lag_quantiles(parsed: DataFrame, late_ms: int = 600_000) -> DataFrame
                  q.alias("_q"))
             .select("source", "records", "late", F.col("_q")[0].cast("long").alias("p50_lag_ms"),
                     F.col("_q")[1].cast("long").alias("p99_lag_ms")))
+
+
+def sentiment_share_by_day(results: DataFrame) -> DataFrame:
+    """Per UTC day of ingestion: the three counts, each one's share of the
+    three, and the change of each share against the previous day with rows.
+
+    The daily table has one row per day, so the day-over-day ``lag`` runs over
+    that small table, never over the results rows.
+    """
+    daily = (results.groupBy(F.to_date(F.timestamp_millis("ingested_at")).alias("day"))
+             .agg(*_sentiment_counts()))
+    total = F.col("positive") + F.col("negative") + F.col("neutral")
+    shares = daily.select("day", *SENTIMENTS, *[
+        F.try_divide(F.col(s).cast("double"), total).alias(f"{s}_share") for s in SENTIMENTS])
+    by_day = Window.orderBy("day")
+    return shares.select("*", *[
+        (F.col(f"{s}_share") - F.lag(f"{s}_share").over(by_day)).alias(f"{s}_share_change")
+        for s in SENTIMENTS]).orderBy("day")

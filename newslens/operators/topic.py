@@ -80,3 +80,16 @@ def dedupe_redeliveries(records: DataFrame) -> DataFrame:
                      F.struct("broker_ts", "topic_partition", "msg_offset"))
     return (records.groupBy("value").agg(first.alias("_f"))
             .select("_f.topic_partition", "_f.msg_offset", "_f.broker_ts", "value"))
+
+
+QUARANTINE_REASONS = ("no_text", "no_timestamp", "source_too_long")
+
+
+def source_quality(checked: DataFrame) -> DataFrame:
+    """Per source (null already 'unknown'): records, valid records, rejects by
+    reason and the rejected share, to find feeds that send bad records."""
+    reasons = [F.count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
+    return (checked.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("valid"),
+                 *reasons)
+            .withColumn("rejected_share", (F.col("records") - F.col("valid")) / F.col("records")))

@@ -21,6 +21,11 @@ def sentiment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_totals(results(spark, data_dir)).select(*R.SENTIMENTS)
 
 
+def sentiment_share_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment mix and its day-over-day change, to spot shifts in tone."""
+    return R.sentiment_share_by_day(results(spark, data_dir))
+
+
 def sentiment_per_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_per_minute(results(spark, data_dir))
 
@@ -99,3 +104,19 @@ SENTIMENT_COUNTS_SQL = """
 SELECT""" + _COUNTS + """
 FROM sentiment_results
 """
+
+SENTIMENT_SHARE_BY_DAY_SQL = """
+WITH d AS (
+  SELECT CAST(make_timestamp(ingested_at * 1000) AS DATE) AS day,""" + _COUNTS + """
+  FROM sentiment_results GROUP BY 1),
+s AS (
+  SELECT day, positive, negative, neutral,
+         CAST(positive AS DOUBLE) / nullif(positive + negative + neutral, 0) AS positive_share,
+         CAST(negative AS DOUBLE) / nullif(positive + negative + neutral, 0) AS negative_share,
+         CAST(neutral AS DOUBLE) / nullif(positive + negative + neutral, 0) AS neutral_share
+  FROM d)
+SELECT *, positive_share - lag(positive_share) OVER (ORDER BY day) AS positive_share_change,
+          negative_share - lag(negative_share) OVER (ORDER BY day) AS negative_share_change,
+          neutral_share - lag(neutral_share) OVER (ORDER BY day) AS neutral_share_change
+FROM s ORDER BY day
+"""

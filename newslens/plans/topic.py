@@ -27,6 +27,11 @@ def dedupe_topic_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFra
     return TP.dedupe_redeliveries(topic(spark, data_dir))
 
 
+def source_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: how many topic records were valid and why the rest were rejected."""
+    return TP.source_quality(TP.quarantine(topic(spark, data_dir)))
+
+
 def ingest_lag_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from a record's own time to the broker, per source, for watermarks."""
     parsed = TP.parse_news_topic(topic(spark, data_dir), keep=["broker_ts"])

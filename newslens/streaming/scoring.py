@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newslens.functions.partitioning import spread
 from newslens.operators.scoring import score_to_results
 from newslens.operators.topic import parse_news_topic
+from newslens.sinks.results import write_batch_parquet
 from newslens.streaming.runner import DEFAULT_TRIGGER, start_foreach_batch
 from newslens.streaming.sinks import ResultsBatchWriter, read_rejects, read_results
 
@@ -81,3 +82,16 @@ def rescore_stream(results: DataFrame, model: PipelineModel, labels: list[str])
                           "ingested_at", "source")
     scored = score_to_results(model, labels, rows, keep=["old_sentiment"])
     return scored.select("headline", "old_sentiment", "sentiment", "confidence", "ingested_at", "source")
+
+
+class RescoreBatchWriter:
+    """Re-score one micro-batch of stored results rows and write it by batch id."""
+
+    def __init__(self, path: str, model: PipelineModel, labels: list[str]):
+        self.path = path
+        self.model = model
+        self.labels = labels
+
+    def __call__(self, results_batch: DataFrame, batch_id: int) -> None:
+        rescored = rescore_stream(spread(results_batch), self.model, self.labels)
+        write_batch_parquet(rescored, self.path, batch_id, ())

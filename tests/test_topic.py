@@ -93,3 +93,14 @@ def test_redeliveries_keep_the_earliest_copy(spark):
     df = topic_df(spark, values)
     got = sorted((r.msg_offset, r.value) for r in TP.dedupe_redeliveries(df).collect())
     assert got == [(0, b"a"), (1, b"b"), (3, None), (5, b"a ")]
+
+
+def test_source_quality_adds_up(spark, odd):
+    df = spark.read.parquet(f"{odd}/news_topic.parquet")
+    checked = TP.quarantine(df)
+    rows = TP.source_quality(checked).collect()
+    assert sum(r.records for r in rows) == df.count()
+    for r in rows:
+        assert r.records == r.valid + r.no_text + r.no_timestamp + r.source_too_long
+        assert 0.0 <= r.rejected_share <= 1.0
+    assert all(r.source is not None for r in rows)
