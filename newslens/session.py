@@ -39,24 +39,26 @@ def build_session(master: str | None = None, app_name: str = "newslens",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and job state.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh temporary folder, which is then recorded
-    as the session's checkpoint folder so ``DataFrame.checkpoint`` uses it too.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder already
+    given to ``SparkContext.setCheckpointDir``.  Only a local-mode session
+    with neither gets a fresh temporary folder, registered as its
+    checkpoint folder so ``DataFrame.checkpoint`` uses it too.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get(CHECKPOINT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, S3, ...) that every executor can reach")
-        root = tempfile.mkdtemp(prefix="newslens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    jsc = spark.sparkContext._jsc
-    if jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if sc._jsc.sc().getCheckpointDir().isEmpty():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc._jsc.sc().getCheckpointDir()
+    if not current.isEmpty():
+        return current.get()
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "(HDFS, S3, ...) that every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="newslens-"))
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,15 +62,24 @@ def start_scoring(raw: DataFrame, model: PipelineModel, labels: list[str], sink_
 
 
 def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame:
-    """Every row the scoring stream wrote: results and rejects together."""
+    """Every row the scoring stream wrote: results and rejects together.
+
+    A folder that no batch has written yet (no rows, or no rejects) reads as
+    empty, on any file system.
+    """
     key_schema = "".join(f"{k} {'int' if k == 'topic_partition' else 'bigint'}, " for k in keep)
     cols = list(keep) + ["headline", "sentiment", "confidence", "ingested_at", "source"]
-    if not os.path.exists(os.path.join(sink_root, "results")) and "://" not in sink_root:
-        return spark.createDataFrame([], key_schema + "headline string, sentiment string, "
-                                     "confidence double, ingested_at bigint, source string")
-    out = read_results(spark, sink_root, key_schema).select(*cols)
-    if os.path.exists(os.path.join(sink_root, "rejects")) or "://" in sink_root:
-        out = out.unionByName(read_rejects(spark, sink_root, key_schema).select(*cols))
+    empty = spark.createDataFrame([], key_schema + "headline string, sentiment string, "
+                                  "confidence double, ingested_at bigint, source string")
+    parts = []
+    for reader in (read_results, read_rejects):
+        try:
+            parts.append(reader(spark, sink_root, key_schema).select(*cols))
+        except AnalysisException:  # nothing written to this folder
+            continue
+    out = empty
+    for part in parts:
+        out = out.unionByName(part)
     return out
 
 

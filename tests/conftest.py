@@ -10,8 +10,8 @@ from newslens.session import build_session
 def spark():
     session = build_session("local[4]", app_name="newslens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="newslens-tests-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newslens-tests-"))
     yield session
     session.stop()
 
