@@ -28,3 +28,11 @@ def minute_floor_millis(ms: Column | str) -> Column:
 def minute_start(ms: Column | str) -> Column:
     """Start of the UTC minute holding ``ms`` as a TIMESTAMP."""
     return F.timestamp_millis(minute_floor_millis(ms))
+
+
+DAY_MS = 86_400_000
+
+
+def utc_date(ms: Column | str) -> Column:
+    """The UTC calendar date of epoch milliseconds, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(DAY_MS)).cast("int"))

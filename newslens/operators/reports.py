@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from newslens.functions.timefmt import millis_to_timestamp, minute_start
+from newslens.functions.timefmt import millis_to_timestamp, minute_start, utc_date
 from newslens.schemas import RESULT_COLUMNS
 
 SENTIMENTS = ("positive", "negative", "neutral")
@@ -118,7 +118,7 @@ def sentiment_share_by_day(results: DataFrame) -> DataFrame:
     The daily table has one row per day, so the day-over-day ``lag`` runs over
     that small table, never over the results rows.
     """
-    daily = (results.groupBy(F.to_date(F.timestamp_millis("ingested_at")).alias("day"))
+    daily = (results.groupBy(utc_date("ingested_at").alias("day"))
              .agg(*_sentiment_counts()))
     total = F.col("positive") + F.col("negative") + F.col("neutral")
     shares = daily.select("day", *SENTIMENTS, *[

@@ -75,3 +75,16 @@ def test_distinct_headlines_within_five_percent(spark, sf001):
     for r in R.distinct_headlines_by_source(df).collect():
         assert abs(r.distinct_headlines - exact[r.source]) <= 0.05 * exact[r.source]
         assert r.distinct_headlines <= r.rows
+
+
+def test_days_and_minutes_ignore_the_session_zone(spark):
+    rows = [("a", "positive", 0.5, 86400000 - 1, "s"), ("b", "negative", 0.5, 86400000, "s")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = [(str(r.day), r.positive, r.negative) for r in R.sentiment_share_by_day(results_df(spark, rows)).collect()]
+        minutes = [r.time.timestamp() for r in R.sentiment_per_minute(results_df(spark, rows)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == [("1970-01-01", 1, 0), ("1970-01-02", 0, 1)]
+    assert minutes == [86340.0, 86400.0]
