@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import corpus as C
 from newslens.operators import feed as FD
-from newslens.sources.tables import read_table
+from newslens.schemas import CORPUS
+from newslens.sources.tables import table_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "headline_corpus")
+    """The stored corpus, read with its declared two-string schema."""
+    return spark.read.schema(CORPUS).parquet(table_path(data_dir, "headline_corpus"))
 
 
 def cleaned_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
