@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 MINUTE_MS = 60_000
+# Epoch milliseconds a TIMESTAMP (microseconds in a 64-bit long) can hold.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 def _col(c: Column | str) -> Column:
@@ -12,8 +14,12 @@ def _col(c: Column | str) -> Column:
 
 
 def millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant (millisecond precision kept)."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a TIMESTAMP instant (millisecond precision kept).
+
+    A value beyond the TIMESTAMP range gives null instead of failing the job.
+    """
+    ms = _col(ms)
+    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def minute_floor_millis(ms: Column | str) -> Column:
@@ -27,7 +33,7 @@ def minute_floor_millis(ms: Column | str) -> Column:
 
 def minute_start(ms: Column | str) -> Column:
     """Start of the UTC minute holding ``ms`` as a TIMESTAMP."""
-    return F.timestamp_millis(minute_floor_millis(ms))
+    return millis_to_timestamp(minute_floor_millis(ms))
 
 
 DAY_MS = 86_400_000

@@ -101,7 +101,7 @@ def ingest_lag_quantiles(parsed: DataFrame, late_ms: int = 600_000) -> DataFrame
 
     ``lag_ms`` is the broker append time minus the record's own timestamp.
     """
-    lag = (F.unix_millis("broker_ts") - F.col("ingested_at")).alias("lag_ms")
+    lag = F.try_subtract(F.unix_millis("broker_ts"), F.col("ingested_at")).alias("lag_ms")
     rows = parsed.where(F.col("ingested_at").isNotNull()).select("source", lag)
     q = F.percentile_approx("lag_ms", [0.5, 0.99], PERCENTILE_ACCURACY)
     return (rows.groupBy("source")

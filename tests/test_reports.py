@@ -88,3 +88,9 @@ def test_days_and_minutes_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert days == [("1970-01-01", 1, 0), ("1970-01-02", 0, 1)]
     assert minutes == [86340.0, 86400.0]
+
+
+def test_out_of_range_times_do_not_fail_the_job(spark):
+    rows = [("a", "positive", 0.5, 9_000_000_000_000_000_000, "s"), ("b", "neutral", 0.5, 60_000, "s")]
+    got = R.sentiment_per_minute(results_df(spark, rows)).collect()
+    assert len(got) == 2 and sum(r.positive + r.neutral for r in got) == 2
