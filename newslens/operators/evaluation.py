@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from newslens.functions.sizing import broadcast_if_small
+from newslens.functions.sizing import broadcast_if_small, materialize_small
 
 UNKNOWN = "unknown"
 
@@ -32,22 +32,31 @@ def decode_predictions(pred: DataFrame, labels: DataFrame,
                          F.array_max("probability").alias("confidence"))
 
 
-def evaluated_rows(pred: DataFrame, labels: DataFrame) -> DataFrame:
-    """Predictions whose true label is exactly one of the model's labels, with
-    ``true_index``, ``pred_index`` and the ``predicted`` label name."""
+def prediction_counts(pred: DataFrame, labels: DataFrame) -> DataFrame:
+    """All predictions counted by (model, label string, predicted index) in one
+    pass, then looked up in the model label lists.
+
+    The aggregation shrinks the predictions to at most models x labels x
+    classes rows before any join, and that small table is computed once for
+    every metric.  ``true_index`` is null for rows that are not evaluated
+    (null label, or a label not exactly in the model's list); ``predicted`` is
+    the label at the predicted index or 'unknown'.
+    """
+    counts = materialize_small(
+        pred.groupBy("model_version", "label", predicted_index().alias("pred_index"))
+        .agg(F.count(F.lit(1)).alias("count")))
     lab = labels.select("model_version", "label", F.col("label_index").alias("true_index"))
     names = labels.select("model_version", F.col("label_index").alias("pred_index"),
                           F.col("label").alias("_pl"))
-    rows = (pred.select("model_version", "label", predicted_index().alias("pred_index"))
-            .join(broadcast_if_small(lab), ["model_version", "label"]))
-    return (rows.join(broadcast_if_small(names), ["model_version", "pred_index"], "left")
+    return (counts.join(lab, ["model_version", "label"], "left")
+            .join(names, ["model_version", "pred_index"], "left")
             .withColumn("predicted", F.coalesce("_pl", F.lit(UNKNOWN))).drop("_pl"))
 
 
-def confusion_counts(evaluated: DataFrame) -> DataFrame:
-    """Rows by model, true class and predicted class (names and indices)."""
-    return (evaluated.groupBy("model_version", "label", "true_index", "predicted", "pred_index")
-            .agg(F.count(F.lit(1)).alias("count")))
+def confusion_counts(pred: DataFrame, labels: DataFrame) -> DataFrame:
+    """Evaluated rows by model, true class and predicted class (names and indices)."""
+    return (prediction_counts(pred, labels).where(F.col("true_index").isNotNull())
+            .select("model_version", "label", "true_index", "predicted", "pred_index", "count"))
 
 
 def confusion_matrix(confusion: DataFrame) -> DataFrame:
@@ -103,9 +112,11 @@ def macro_f1(class_f1: DataFrame) -> DataFrame:
 
 def compare_models(pred: DataFrame, labels: DataFrame) -> DataFrame:
     """One scorecard row per model version present in the predictions."""
-    confusion = confusion_counts(evaluated_rows(pred, labels))
+    counts = prediction_counts(pred, labels)
+    confusion = (counts.where(F.col("true_index").isNotNull())
+                 .select("model_version", "label", "true_index", "predicted", "pred_index", "count"))
     class_f1 = per_class_f1(confusion, labels)
-    totals = pred.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("model_version").agg(F.sum("count").alias("rows"))
     classes = labels.groupBy("model_version").agg(F.count(F.lit(1)).cast("int").alias("classes"))
     acc = accuracy(confusion)
     out = (totals.join(classes, "model_version", "left")

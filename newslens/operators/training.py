@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from newslens.functions.sizing import materialize_small
 from newslens.operators import evaluation as ev
 from newslens.operators import features as fx
 from newslens.operators.corpus import (DEFAULT_SEED, DEFAULT_TEST_FRACTION, attach_weights,
@@ -73,10 +74,11 @@ def evaluation_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
     labels = model_labels(model)
     lab = labels_frame(spark, labels)
     pred = model.transform(test.select("text", "label"))
-    confusion = (pred.groupBy(F.col("label_index").cast("int").alias("true_index"),
-                              ev.predicted_index().alias("pred_index"))
-                 .agg(F.count(F.lit(1)).alias("count"))
-                 .withColumn("model_version", F.lit(TRAINED)))
+    confusion = materialize_small(
+        pred.groupBy(F.col("label_index").cast("int").alias("true_index"),
+                     ev.predicted_index().alias("pred_index"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("model_version", F.lit(TRAINED)))
     class_f1 = ev.per_class_f1(confusion, lab)
     acc = ev.accuracy(confusion).select(F.lit("accuracy").alias("metric"),
                                         F.lit(None).cast("string").alias("label"),

@@ -27,11 +27,11 @@ def frames(spark):
 
 def test_metrics_equal_mllib_evaluator(spark):
     pred, labels = frames(spark)
-    confusion = E.confusion_counts(E.evaluated_rows(pred, labels))
+    confusion = E.confusion_counts(pred, labels)
     class_f1 = E.per_class_f1(confusion, labels)
-    rows = (E.evaluated_rows(pred, labels).where(F.col("model_version") == "m1")
-            .select(F.col("true_index").cast("double").alias("label_index"),
-                    F.col("pred_index").cast("double").alias("prediction")))
+    lab = labels.select("model_version", "label", F.col("label_index").cast("double").alias("label_index"))
+    rows = (pred.where(F.col("model_version") == "m1").join(lab, ["model_version", "label"])
+            .select("label_index", F.floor("prediction").cast("double").alias("prediction")))
     ev = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction")
     acc = {r.model_version: r.accuracy for r in E.accuracy(confusion).collect()}
     wf1 = {r.model_version: r.weighted_f1 for r in E.weighted_f1(class_f1).collect()}
@@ -48,7 +48,7 @@ def test_absent_class_scores_zero_and_counts_in_macro(spark):
     assert cmp["m1"].rows == 8 and cmp["m1"].dropped == 2 and cmp["m1"].classes == 3
     assert cmp["m2"].dropped == 1 and cmp["m2"].classes == 2
     assert cmp["m3"].accuracy is None and cmp["m3"].classes == 0
-    confusion = E.confusion_counts(E.evaluated_rows(pred, labels))
+    confusion = E.confusion_counts(pred, labels)
     f1 = {(r.model_version, r.label): r.f1 for r in E.per_class_f1(confusion, labels).collect()}
     assert f1[("m2", "positive")] == 0.0
     assert math.isclose(cmp["m2"].macro_f1, (f1[("m2", "neutral")] + 0.0) / 2)
@@ -59,5 +59,5 @@ def test_unknown_prediction_index(spark):
     got = {r.row_id: r.sentiment for r in E.decode_predictions(pred, labels).collect()}
     assert got[8] == "unknown" and got[11] == "unknown" and got[2] == "positive"
     cm = {(r.model_version, r.label, r.predicted): r["count"]
-          for r in E.confusion_matrix(E.confusion_counts(E.evaluated_rows(pred, labels))).collect()}
+          for r in E.confusion_matrix(E.confusion_counts(pred, labels)).collect()}
     assert cm[("m1", "neutral", "unknown")] == 1
