@@ -20,6 +20,8 @@ def dense_positions(df: DataFrame, order: list[Column], position_col: str = "pos
     uses see the same partitioning even if an executor is lost in between.
     Rows equal in every ordering column are interchangeable.
     """
+    from newslens.session import work_dir
+    work_dir(df.sparkSession)  # makes sure the session has a reliable checkpoint folder
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = (df.repartitionByRange(n, *order)
                  .sortWithinPartitions(*order)

@@ -34,6 +34,12 @@ def sentiment_per_minute(results: DataFrame) -> DataFrame:
             .agg(*_sentiment_counts()).orderBy("time"))
 
 
+def sentiment_by_source_per_day(results: DataFrame) -> DataFrame:
+    """Counts per publisher and UTC day of ingestion, plus the row total."""
+    return (results.groupBy("source", utc_date("ingested_at").alias("day"))
+            .agg(*_sentiment_counts(), F.count(F.lit(1)).alias("total")))
+
+
 def sentiment_by_source(results: DataFrame) -> DataFrame:
     """Counts per publisher (exact source string) and its total of all rows."""
     return results.groupBy("source").agg(*_sentiment_counts(), F.count(F.lit(1)).alias("total"))

@@ -35,23 +35,28 @@ def split_train_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in the cleaned corpus and in its training and test splits."""
     return C.split_sizes(C.split_train_test(cleaned_corpus(spark, data_dir)))
 
 
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label of the cleaned corpus, to check class balance before training."""
     return C.label_distribution(cleaned_corpus(spark, data_dir))
 
 
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-frequency class weights N / (K * count) over the cleaned corpus."""
     return C.class_weights(cleaned_corpus(spark, data_dir))
 
 
 def attach_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned corpus row with its class weight, ready for weighted training."""
     corpus = cleaned_corpus(spark, data_dir)
     return C.attach_weights(corpus, C.class_weights(corpus)).select("text", "label", "weight")
 
 
 def index_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model index of every label: most frequent first, ties alphabetical."""
     return C.index_labels(cleaned_corpus(spark, data_dir))
 
 

@@ -17,22 +17,27 @@ def filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case word tokens of every cleaned corpus row, as the classifier sees them."""
     return tokenized(spark, data_dir).select("text", "tokens")
 
 
 def remove_stop_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus tokens without English stop words, order and repeats kept."""
     return filtered(spark, data_dir).select("text", "filtered_tokens")
 
 
 def term_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF of every term after tokenising and stop-word removal."""
     return FX.term_document_frequency(filtered(spark, data_dir))
 
 
 def hash_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus row, term counts in the classifier's 10,000 hashed buckets."""
     return FX.hash_terms(filtered(spark, data_dir))
 
 
 def tf_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus row, the non-zero TF-IDF weights of the hashed buckets."""
     return FX.tf_idf(filtered(spark, data_dir))
 
 

@@ -24,6 +24,7 @@ def decode_feed_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_poll_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each poll classified by what its response body gave, to monitor lost responses."""
     return FD.feed_poll_health(polls(spark, data_dir))
 
 

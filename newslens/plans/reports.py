@@ -13,6 +13,7 @@ def results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard totals: positive, negative and neutral counts and their shares."""
     return R.sentiment_totals(results(spark, data_dir))
 
 
@@ -27,18 +28,27 @@ def sentiment_share_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_per_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard trend: sentiment counts per UTC minute of ingestion time."""
     return R.sentiment_per_minute(results(spark, data_dir))
 
 
 def latest_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's 50 newest scored headlines, confidence rounded to three places."""
     return R.latest_headlines(results(spark, data_dir))
 
 
 def sentiment_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive, negative and neutral result counts and the total per publisher."""
     return R.sentiment_by_source(results(spark, data_dir))
 
 
+def sentiment_by_source_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's daily tone, to compare publishers over time."""
+    return R.sentiment_by_source_per_day(results(spark, data_dir))
+
+
 def duplicate_results_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results rows written more than once, with their number of copies."""
     return R.duplicate_rows(results(spark, data_dir))
 
 
@@ -49,10 +59,12 @@ def dedupe_results_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_confidence_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of confidence per predicted sentiment."""
     return R.confidence_quantiles(results(spark, data_dir))
 
 
 def approx_distinct_headlines_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct headlines each source contributed (exact up to 64-bit hash collisions)."""
     return R.distinct_headlines_by_source(results(spark, data_dir))
 
 
@@ -120,3 +132,8 @@ SELECT *, positive_share - lag(positive_share) OVER (ORDER BY day) AS positive_s
           neutral_share - lag(neutral_share) OVER (ORDER BY day) AS neutral_share_change
 FROM s ORDER BY day
 """
+
+SENTIMENT_BY_SOURCE_PER_DAY_SQL = """
+SELECT source, CAST(make_timestamp(ingested_at * 1000) AS DATE) AS day,""" + _COUNTS + """, count(*) AS total
+FROM sentiment_results GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_topic_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news topic without producer redeliveries: the earliest record of each distinct value."""
     return TP.dedupe_redeliveries(topic(spark, data_dir))
 
 
