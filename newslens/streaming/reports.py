@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from newslens.functions.timefmt import millis_to_timestamp, minute_start
@@ -59,7 +60,7 @@ class LatestHeadlinesWriter:
     def _previous(self, spark, batch_id: int) -> DataFrame | None:
         try:
             older = spark.read.schema(LATEST_STATE).parquet(self.path).where(F.col("batch_id") < batch_id)
-        except Exception:  # no state written yet
+        except AnalysisException:  # no state written yet
             return None
         newest = older.select(F.max("batch_id")).scalar()
         if newest is None:
