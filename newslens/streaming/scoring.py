@@ -37,8 +37,8 @@ class ScoringBatchWriter(ResultsBatchWriter):
     """
 
     def __init__(self, root: str, model: PipelineModel, labels: list[str],
-                 keep: tuple[str, ...] = RECORD_KEY):
-        super().__init__(root, keep, labels)
+                 keep: tuple[str, ...] = RECORD_KEY, jdbc: tuple[str, str, dict] | None = None):
+        super().__init__(root, keep, labels, jdbc)
         self.model = model
 
     def scored(self, raw_batch: DataFrame) -> DataFrame:
@@ -50,15 +50,19 @@ class ScoringBatchWriter(ResultsBatchWriter):
 
 def start_scoring(raw: DataFrame, model: PipelineModel, labels: list[str], sink_root: str,
                   checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                  keep: tuple[str, ...] = RECORD_KEY) -> StreamingQuery:
+                  keep: tuple[str, ...] = RECORD_KEY,
+                  jdbc: tuple[str, str, dict] | None = None) -> StreamingQuery:
     """Score ``raw`` every trigger into the replay-safe folders under ``sink_root``.
 
     Valid rows go to ``results``, rows breaking the table rules to
     ``rejects`` with a reason, and each non-empty batch's row count to
     ``batch_counts``.  Offsets and commits live in ``checkpoint``; after a
     restart the last uncommitted batch is replayed and overwrites its output.
+    ``jdbc = (url, table, properties)`` also appends valid rows to a
+    relational results table.
     """
-    return start_foreach_batch(raw, ScoringBatchWriter(sink_root, model, labels, keep), checkpoint, trigger)
+    writer = ScoringBatchWriter(sink_root, model, labels, keep, jdbc)
+    return start_foreach_batch(raw, writer, checkpoint, trigger)
 
 
 def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame:
