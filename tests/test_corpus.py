@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators import corpus as C
 
-ROWS = [
+ROWS = [  # headlines and labels made up for the test
     ("Shipping group lifts its dividend", "positive"),
     ("Shipping group lifts its dividend", "positive"),   # exact repeat
     ("Retailer warns on orders", "negative"),

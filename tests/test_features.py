@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newslens.operators import features as FX
 from newslens.operators.corpus import clean_corpus
 
+# Texts made up for the test, with non-ASCII letters, numbers and stop words.
 TEXTS = ["Über profit up 5.25% in Q3_x", "profit DOWN, loss widens", "a", "", "   ",
          "Profit profit PROFIT earnings", "naïve café résumé", "Earnings beat; loss narrows"]
 
