@@ -73,7 +73,7 @@ def replay_corpus_job(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_
     return FD.stamp_news(shuffled)
 
 
-# Reference SQL over the stored tables.
+# The same results stated in plain SQL over the stored tables, for tests.
 CLEAN_CORPUS_SQL = """
 SELECT sentence AS text, sentiment AS label
 FROM headline_corpus WHERE sentence IS NOT NULL AND sentiment IS NOT NULL

@@ -44,7 +44,7 @@ def merge_live_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.merge_feeds(live, replay_corpus_job(spark, data_dir))
 
 
-# Reference SQL.  A body counts when it is valid JSON; an item when it is an
+# The same results in plain SQL.  A body counts when it is valid JSON; an item when it is an
 # object with integer id and datetime and string headline and source.
 _FEED_ITEMS_SQL = """
 WITH p AS (

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the same result stated in plain SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -12,7 +12,7 @@ PAIRS = [(m, name) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
-def test_job_matches_reference_sql(spark, request, folder, module, name):
+def test_job_matches_its_sql(spark, request, folder, module, name):
     data_dir = request.getfixturevalue(folder)
     job = getattr(module, name[:-len("_SQL")].lower() + "_job")
     expected = duck(data_dir).execute(getattr(module, name)).fetchall()
