@@ -104,3 +104,9 @@ def test_source_quality_adds_up(spark, odd):
         assert r.records == r.valid + r.no_text + r.no_timestamp + r.source_too_long
         assert 0.0 <= r.rejected_share <= 1.0
     assert all(r.source is not None for r in rows)
+
+
+def test_drop_empty_text_on_parsed_rows(spark):
+    parsed = TP.parse_news(topic_df(spark))
+    kept = {r.msg_offset for r in TP.drop_empty_text(parsed).collect()}
+    assert kept == {r.msg_offset for r in TP.parse_news_topic(topic_df(spark)).collect()}

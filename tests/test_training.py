@@ -76,3 +76,10 @@ def test_trained_model_quality(spark, sf001):
     f1s = [v for (k, _), v in m.items() if k == "f1"]
     assert len(f1s) == len(model_labels(model))
     assert math.isclose(m[("macro_f1", None)], sum(f1s) / len(f1s))
+
+
+def test_to_results_keeps_the_table_columns(spark):
+    df = spark.createDataFrame([("h", "positive", 0.9, 1, "s", "extra")],
+                               "headline string, sentiment string, confidence double, ingested_at long, "
+                               "source string, other string")
+    assert S.to_results(df).columns == ["headline", "sentiment", "confidence", "ingested_at", "source"]
