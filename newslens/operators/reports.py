@@ -67,6 +67,23 @@ def latest_headlines(results: DataFrame, n: int = LATEST_LIMIT) -> DataFrame:
                       "sentiment", round_confidence().alias("confidence"))
 
 
+def headline_reach(results: DataFrame) -> DataFrame:
+    """Per headline: rows, distinct publishers, first and last ingestion time.
+
+    Aggregated per (headline, source) first, then per headline, so the
+    distinct-publisher count needs no per-group set and a headline carried
+    by a third of all rows is still combined map-side.
+    """
+    per_source = (results.groupBy("headline", "source")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.min("ingested_at").alias("_first"),
+                       F.max("ingested_at").alias("_last")))
+    return (per_source.groupBy("headline")
+            .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("sources"),
+                 F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+            .select("headline", "rows", "sources", millis_to_timestamp("_first").alias("first_seen"),
+                    millis_to_timestamp("_last").alias("last_seen")))
+
+
 def duplicate_rows(results: DataFrame) -> DataFrame:
     """Every distinct row written more than once, with ``copies``."""
     return (results.groupBy(*RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -47,6 +47,11 @@ def sentiment_by_source_per_day_job(spark: SparkSession, data_dir: str) -> DataF
     return R.sentiment_by_source_per_day(results(spark, data_dir))
 
 
+def headline_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each headline spread: publishers carrying it and its time span."""
+    return R.headline_reach(results(spark, data_dir))
+
+
 def duplicate_results_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results rows written more than once, with their number of copies."""
     return R.duplicate_rows(results(spark, data_dir))
@@ -137,3 +142,10 @@ SENTIMENT_BY_SOURCE_PER_DAY_SQL = """
 SELECT source, CAST(make_timestamp(ingested_at * 1000) AS DATE) AS day,""" + _COUNTS + """, count(*) AS total
 FROM sentiment_results GROUP BY 1, 2
 """
+
+HEADLINE_REACH_SQL = """
+SELECT headline, count(*) AS rows, count(DISTINCT source) AS sources,
+       make_timestamp(min(ingested_at) * 1000) AS first_seen,
+       make_timestamp(max(ingested_at) * 1000) AS last_seen
+FROM sentiment_results GROUP BY headline
+"""
