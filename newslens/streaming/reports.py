@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
@@ -58,6 +60,20 @@ class LatestHeadlinesWriter:
         self.n = n
 
     def _previous(self, spark, batch_id: int) -> DataFrame | None:
+        """The state written by the previous batch.
+
+        Every batch writes a version, and a batch replayed after a failure
+        keeps its id, so batch ``n`` reads version ``n - 1`` directly instead
+        of listing every version.  If that folder is missing, the newest older
+        version is used.
+        """
+        if batch_id == 0:
+            return None
+        state_schema = LATEST_STATE.replace(", batch_id bigint", "")
+        try:
+            return spark.read.schema(state_schema).parquet(os.path.join(self.path, f"batch_id={batch_id - 1}"))
+        except AnalysisException:
+            pass
         try:
             older = spark.read.schema(LATEST_STATE).parquet(self.path).where(F.col("batch_id") < batch_id)
         except AnalysisException:  # no state written yet
