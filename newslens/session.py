@@ -15,8 +15,12 @@ def build_session(master: str | None = None, app_name: str = "newslens",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
-    UTC session time, AQE with partition coalescing and skew-join splitting, and
-    no web UI.  On a cluster ``master`` stays ``None`` so the launcher decides.
+    UTC session time, AQE with partition coalescing and skew-join splitting,
+    the RocksDB state store (stream state such as the set of seen article ids
+    lives off-heap and on local disk, checkpointed incrementally) and no web
+    UI.  On a cluster ``master`` stays ``None`` so the launcher decides, and
+    ``shuffle_partitions`` is best set to two or three times the total cores;
+    AQE then coalesces small shuffles.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "newslens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
