@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from newslens.session import work_dir
+
 # monotonically_increasing_id() puts the partition id above bit 33.
 _LOCAL_BITS = 33
 
@@ -13,17 +15,18 @@ def dense_positions(df: DataFrame, order: list[Column], position_col: str = "pos
     """Add ``position`` = rank 0..n-1 of each row under ``order``.
 
     A ``row_number()`` over an unpartitioned window sorts every row in one task.
-    Here the rows are range-partitioned and sorted in parallel; each row gets
+    Here the rows are range-partitioned (into ``partitions``, by default
+    ``spark.sql.shuffle.partitions``, which AQE may coalesce into fewer
+    contiguous ranges) and sorted in parallel; each row gets
     its partition id and local index, per-partition counts (one row per
     partition) are turned into start offsets, and a broadcast join of that
     small table adds them.  The sorted, indexed rows are checkpointed so both
     uses see the same partitioning even if an executor is lost in between.
     Rows equal in every ordering column are interchangeable.
     """
-    from newslens.session import work_dir
     work_dir(df.sparkSession)  # makes sure the session has a reliable checkpoint folder
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = (df.repartitionByRange(n, *order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    sorted_df = (ranged
                  .sortWithinPartitions(*order)
                  .withColumn("_mid", F.monotonically_increasing_id()))
     sorted_df = sorted_df.checkpoint(eager=True)
