@@ -56,3 +56,12 @@ def score_to_results(model: PipelineModel, labels: list[str], parsed: DataFrame,
 
 def to_results(df: DataFrame) -> DataFrame:
     return df.select(*RESULT_COLUMNS)
+
+
+def rescore_results(results: DataFrame, model: PipelineModel, labels: list[str]) -> DataFrame:
+    """Stored results rows re-scored with ``model``; the stored sentiment is kept
+    as ``old_sentiment``.  Works on a batch or a streaming DataFrame."""
+    rows = results.select(F.col("headline").alias("text"), F.col("sentiment").alias("old_sentiment"),
+                          "ingested_at", "source")
+    scored = score_to_results(model, labels, rows, keep=["old_sentiment"])
+    return scored.select("headline", "old_sentiment", "sentiment", "confidence", "ingested_at", "source")

@@ -11,12 +11,12 @@ import hashlib
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newslens.functions.partitioning import spread
 from newslens.operators import feed as FD
 from newslens.operators import topic as TP
-from newslens.operators.scoring import score_to_results
+from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
 from newslens.plans.corpus import cleaned_corpus
 from newslens.session import work_dir
@@ -96,3 +96,14 @@ def score_live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = FD.encode_news(records).select(F.encode("value", "UTF-8").alias("value"))
     parsed = TP.parse_news_topic(messages, keep=[])
     return score_to_results(model, labels, parsed)
+
+
+def rescore_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How re-scoring the stored results with the current model would change
+    them: rows by stored sentiment and new sentiment, with each pair's share
+    of its stored sentiment's rows."""
+    model, labels = trained_model(spark, data_dir)
+    rescored = rescore_results(spread(read_table(spark, data_dir, "sentiment_results")), model, labels)
+    pairs = rescored.groupBy("old_sentiment", "sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    per_old = Window.partitionBy("old_sentiment")
+    return pairs.withColumn("share_of_old", F.col("rows") / F.sum("rows").over(per_old))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslens.functions.partitioning import spread
-from newslens.operators.scoring import score_to_results
+from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.topic import parse_news_topic
 from newslens.sinks.results import write_batch_parquet
 from newslens.streaming.runner import DEFAULT_TRIGGER, start_foreach_batch
@@ -87,15 +87,6 @@ def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = R
     return out
 
 
-def rescore_stream(results: DataFrame, model: PipelineModel, labels: list[str]) -> DataFrame:
-    """Stored results rows re-scored with ``model``; the stored sentiment is kept
-    as ``old_sentiment``."""
-    rows = results.select(F.col("headline").alias("text"), F.col("sentiment").alias("old_sentiment"),
-                          "ingested_at", "source")
-    scored = score_to_results(model, labels, rows, keep=["old_sentiment"])
-    return scored.select("headline", "old_sentiment", "sentiment", "confidence", "ingested_at", "source")
-
-
 class RescoreBatchWriter:
     """Re-score one micro-batch of stored results rows and write it by batch id."""
 
@@ -105,5 +96,5 @@ class RescoreBatchWriter:
         self.labels = labels
 
     def __call__(self, results_batch: DataFrame, batch_id: int) -> None:
-        rescored = rescore_stream(spread(results_batch), self.model, self.labels)
+        rescored = rescore_results(spread(results_batch), self.model, self.labels)
         write_batch_parquet(rescored, self.path, batch_id, ())

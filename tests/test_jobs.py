@@ -64,3 +64,12 @@ def test_live_feed_path_equals_scoring_the_records(spark, tiny):
     expected = score_to_results(model, labels, parsed).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert all(r.confidence >= 1 / len(labels) - 1e-12 for r in got)
+
+
+def test_rescore_changes_cover_every_stored_row(spark, tiny):
+    got = training.rescore_changes_job(spark, tiny).collect()
+    assert sum(r.rows for r in got) == spark.read.parquet(f"{tiny}/sentiment_results.parquet").count()
+    shares = {}
+    for r in got:
+        shares[r.old_sentiment] = shares.get(r.old_sentiment, 0.0) + r.share_of_old
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
