@@ -150,3 +150,17 @@ def sentiment_share_by_day(results: DataFrame) -> DataFrame:
     return shares.select("*", *[
         (F.col(f"{s}_share") - F.lag(f"{s}_share").over(by_day)).alias(f"{s}_share_change")
         for s in SENTIMENTS]).orderBy("day")
+
+
+def late_arrivals(parsed: DataFrame, late_ms: int = 600_000) -> DataFrame:
+    """Per source and UTC day of arrival at the broker: records with a
+    timestamp, records later than ``late_ms``, records stamped ahead of their
+    arrival, the late share and the largest lag -- to see which feeds need a
+    longer event-time watermark, and since when."""
+    lag = F.try_subtract(F.unix_millis("broker_ts"), F.col("ingested_at"))
+    rows = (parsed.where(F.col("ingested_at").isNotNull())
+            .select("source", utc_date(F.unix_millis("broker_ts")).alias("day"), lag.alias("lag_ms")))
+    return (rows.groupBy("source", "day")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("lag_ms") > late_ms).alias("late"),
+                 F.count_if(F.col("lag_ms") < 0).alias("ahead"), F.max("lag_ms").alias("max_lag_ms"))
+            .withColumn("late_share", F.col("late") / F.col("records")))

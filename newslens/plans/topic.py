@@ -28,6 +28,12 @@ def dedupe_topic_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFra
     return TP.dedupe_redeliveries(topic(spark, data_dir))
 
 
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and early records per publisher and arrival day, to tune stream watermarks."""
+    parsed = TP.parse_news_topic(topic(spark, data_dir), keep=["broker_ts"])
+    return R.late_arrivals(parsed)
+
+
 def source_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher: how many topic records were valid and why the rest were rejected."""
     return TP.source_quality(TP.quarantine(topic(spark, data_dir)))

@@ -110,3 +110,23 @@ def test_drop_empty_text_on_parsed_rows(spark):
     parsed = TP.parse_news(topic_df(spark))
     kept = {r.msg_offset for r in TP.drop_empty_text(parsed).collect()}
     assert kept == {r.msg_offset for r in TP.parse_news_topic(topic_df(spark)).collect()}
+
+
+def test_late_arrivals_match_brute_force(spark, odd):
+    import datetime as dt
+    from newslens.operators.reports import late_arrivals
+    df = spark.read.parquet(f"{odd}/news_topic.parquet")
+    got = {(r.source, r.day): (r.records, r.late, r.ahead, r.max_lag_ms)
+           for r in late_arrivals(TP.parse_news_topic(df, keep=["broker_ts"])).collect()}
+    expected = {}
+    for r in df.collect():
+        h, ts, s = brute_parse(r.value)
+        if h is None or len(h) == 0 or ts is None:
+            continue
+        broker_ms = int(r.broker_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) \
+            if r.broker_ts.tzinfo is None else int(r.broker_ts.timestamp() * 1000)
+        lag = broker_ms - ts
+        key = (s, dt.date(1970, 1, 1) + dt.timedelta(days=broker_ms // 86_400_000))
+        n, late, ahead, mx = expected.get(key, (0, 0, 0, None))
+        expected[key] = (n + 1, late + (lag > 600000), ahead + (lag < 0), lag if mx is None else max(mx, lag))
+    assert got == expected
