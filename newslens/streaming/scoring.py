@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from newslens.functions.partitioning import spread
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.topic import parse_news_topic
+from newslens.sinks.models import load_model
 from newslens.sinks.results import write_batch_parquet
+from newslens.sources.topic import read_news_stream
 from newslens.streaming.runner import DEFAULT_TRIGGER, start_foreach_batch
 from newslens.streaming.sinks import ResultsBatchWriter, read_rejects, read_results
 
@@ -87,6 +89,23 @@ def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = R
     return out
 
 
+def run_live_scoring(spark: SparkSession, model_dir: str, bootstrap_servers: str, topic: str,
+                     sink_root: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                     jdbc: tuple[str, str, dict] | None = None,
+                     max_offsets_per_trigger: int | None = None) -> StreamingQuery:
+    """The live scoring service: the saved model scores the Kafka topic.
+
+    Loads the model and its labels from ``model_dir``, subscribes from the
+    latest offsets tolerating lost ones, and scores every ``trigger`` into
+    the replay-safe folders under ``sink_root`` (and, with ``jdbc``, the
+    relational results table).  Restarting with the same ``checkpoint``
+    resumes where it stopped.
+    """
+    model, labels = load_model(spark, model_dir)
+    raw = read_news_stream(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
+    return start_scoring(raw, model, labels, sink_root, checkpoint, trigger, jdbc=jdbc)
+
+
 class RescoreBatchWriter:
     """Re-score one micro-batch of stored results rows and write it by batch id."""
 
