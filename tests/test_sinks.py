@@ -71,3 +71,28 @@ def test_replace_table_swaps_contents(spark, scratch):
     assert spark.table(name).count() == 2
     replace_table(spark.table(name).dropDuplicates(), name, scratch)
     assert spark.table(name).count() == 1
+
+
+def test_offline_topic_round_trip(spark, scratch):
+    from pyspark.sql import functions as F
+    from newslens.operators.feed import encode_news
+    from newslens.operators.topic import parse_news_topic
+    from newslens.sinks.topic import publish_news_files
+    from newslens.sources.topic import read_topic_files_stream
+    from newslens.streaming.runner import AVAILABLE_NOW, drain, start_foreach_batch
+    from newslens.streaming.sinks import BatchPartitionWriter
+    records = spark.createDataFrame([("Copper climbs", 1, "A"), ("Ünïcode \"q\"", 2, "B")],
+                                    "headline string, timestamp long, source string")
+    folder = os.path.join(scratch, "landed")
+    publish_news_files(encode_news(records), folder)
+    lines = spark.read.text(folder)
+    assert sorted(r.value for r in lines.collect()) == sorted(r.value for r in encode_news(records).collect())
+    parquet = os.path.join(scratch, "topic")
+    (lines.select(F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("msg_offset"),
+                  F.current_timestamp().alias("broker_ts"), F.encode("value", "UTF-8").alias("value"))
+     .write.parquet(parquet))
+    sink = os.path.join(scratch, "sink")
+    parsed = parse_news_topic(read_topic_files_stream(spark, parquet), keep=[])
+    drain(start_foreach_batch(parsed, BatchPartitionWriter(sink), os.path.join(scratch, "ck"), AVAILABLE_NOW))
+    got = spark.read.parquet(sink).select("text", "ingested_at", "source").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, records.collect()))
