@@ -127,3 +127,26 @@ def compare_models(pred: DataFrame, labels: DataFrame) -> DataFrame:
                       F.col("rows").cast("long"),
                       (F.col("rows") - F.coalesce("_evaluated", F.lit(0))).cast("long").alias("dropped"),
                       "accuracy", "weighted_f1", "macro_f1")
+
+
+def confidence_calibration(pred: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per model version and confidence decile (top class probability, bins of
+    0.1, the last one closed), the evaluated rows, the mean confidence and the
+    accuracy -- whether a confidence threshold would pick reliable rows.
+
+    Predictions are aggregated by (model, label, predicted index, decile) in
+    one pass before the small lookup in the label lists.
+    """
+    confidence = F.array_max("probability")
+    decile = F.least(F.floor(confidence * 10), F.lit(9)).cast("int")
+    counts = (pred.groupBy("model_version", "label", predicted_index().alias("pred_index"),
+                           decile.alias("decile"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum(confidence).alias("_conf")))
+    lab = labels.select("model_version", "label", F.col("label_index").alias("true_index"))
+    evaluated = counts.join(broadcast_if_small(lab), ["model_version", "label"])
+    correct = F.when(F.col("true_index") == F.col("pred_index"), F.col("rows")).otherwise(0)
+    return (evaluated.groupBy("model_version", "decile")
+            .agg(F.sum("rows").cast("long").alias("rows"), F.sum("_conf").alias("_conf"),
+                 F.sum(correct).alias("_ok"))
+            .select("model_version", "decile", "rows", (F.col("_conf") / F.col("rows")).alias("mean_confidence"),
+                    (F.col("_ok") / F.col("rows")).alias("accuracy")))
