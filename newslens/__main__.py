@@ -21,6 +21,7 @@ MODULES = (corpus, features, feed, topic, reports, evaluation, training, streams
 
 
 def jobs() -> dict:
+    """Every job of the package by name (the function name without ``_job``)."""
     found = {}
     for module in MODULES:
         for name in dir(module):
@@ -30,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="newslens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")

@@ -60,6 +60,7 @@ def confusion_counts(pred: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(confusion: DataFrame) -> DataFrame:
+    """The confusion counts by label name: ``model_version, label, predicted, count``."""
     return confusion.select("model_version", "label", "predicted", "count")
 
 

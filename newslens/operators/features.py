@@ -22,6 +22,7 @@ MIN_DOC_FREQ = 2
 
 def tokenizer(input_col: str = "text", output_col: str = "tokens",
               pattern: str = TOKEN_GAP_PATTERN, min_length: int = MIN_TOKEN_LENGTH) -> RegexTokenizer:
+    """The tokenising stage: lower-case, split at runs of non-word characters, keep 2+ characters."""
     return RegexTokenizer(inputCol=input_col, outputCol=output_col, pattern=pattern,
                           minTokenLength=min_length, gaps=True, toLowercase=True)
 
@@ -45,6 +46,7 @@ def hashing_tf(input_col: str = "filtered_tokens", output_col: str = "raw_featur
 
 def idf(input_col: str = "raw_features", output_col: str = "features",
         min_doc_freq: int = MIN_DOC_FREQ) -> IDF:
+    """The IDF stage: ``ln((N + 1) / (df + 1))``, zero below ``min_doc_freq`` documents."""
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=min_doc_freq)
 
 

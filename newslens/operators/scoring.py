@@ -28,6 +28,7 @@ def label_at(labels: list[str], index: Column) -> Column:
 
 
 def decode_label(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Add ``sentiment``: the label at the predicted index, or 'unknown'."""
     return df.withColumn("sentiment", label_at(labels, F.expr("try_cast(prediction AS INT)")))
 
 
@@ -55,6 +56,7 @@ def score_to_results(model: PipelineModel, labels: list[str], parsed: DataFrame,
 
 
 def to_results(df: DataFrame) -> DataFrame:
+    """Just the five columns of the results table, in its order."""
     return df.select(*RESULT_COLUMNS)
 
 

@@ -27,6 +27,7 @@ _models: dict[str, tuple[PipelineModel, list[str]]] = {}
 
 
 def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on ``data_dir`` is saved, under the shared work folder."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "models", key)
 

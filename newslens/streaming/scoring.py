@@ -44,6 +44,7 @@ class ScoringBatchWriter(ResultsBatchWriter):
         self.model = model
 
     def scored(self, raw_batch: DataFrame) -> DataFrame:
+        """The raw micro-batch spread over the cores, parsed and scored."""
         return score_stream(spread(raw_batch), self.model, self.labels, tuple(self.keep))
 
     def __call__(self, raw_batch: DataFrame, batch_id: int) -> None:
