@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
 # Epoch milliseconds a TIMESTAMP (microseconds in a 64-bit long) can hold.
 MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
@@ -42,3 +43,9 @@ DAY_MS = 86_400_000
 def utc_date(ms: Column | str) -> Column:
     """The UTC calendar date of epoch milliseconds, whatever the session zone."""
     return F.date_from_unix_date(F.floor(_col(ms) / F.lit(DAY_MS)).cast("int"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding a TIMESTAMP, whatever the session zone."""
+    ms = F.unix_millis(_col(ts))
+    return millis_to_timestamp(ms - F.pmod(ms, F.lit(HOUR_MS)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from newslens.functions.timefmt import hour_start
 from newslens.schemas import NEWS_JSON, SOURCE_DEFAULT, SOURCE_MAX_CHARS
 
 
@@ -93,3 +94,25 @@ def source_quality(checked: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("valid"),
                  *reasons)
             .withColumn("rejected_share", (F.col("records") - F.col("valid")) / F.col("records")))
+
+
+def partition_ingest_gaps(records: DataFrame) -> DataFrame:
+    """Per topic partition and UTC hour of broker time: records, and the largest
+    gap in milliseconds from a record to the next offset's record, credited to
+    the hour of the later one -- long gaps point at stalled producers.
+
+    Offsets are dense within a partition, so every record finds its
+    successor by an equi-join on ``(topic_partition, msg_offset + 1)``.  The
+    join key is unique, so no partition or hour, however busy, lands in one
+    task, as it would in a window over the partition.
+    """
+    hour = hour_start("broker_ts")
+    nxt = records.select("topic_partition", (F.col("msg_offset") - 1).alias("msg_offset"),
+                         F.col("broker_ts").alias("_next_ts"))
+    gaps = (records.select("topic_partition", "msg_offset", "broker_ts")
+            .join(nxt, ["topic_partition", "msg_offset"])
+            .select("topic_partition", hour_start("_next_ts").alias("hour"),
+                    (F.unix_millis("_next_ts") - F.unix_millis("broker_ts")).alias("gap_ms")))
+    counts = records.groupBy("topic_partition", hour.alias("hour")).agg(F.count(F.lit(1)).alias("records"))
+    largest = gaps.groupBy("topic_partition", "hour").agg(F.max("gap_ms").alias("max_gap_ms"))
+    return counts.join(largest, ["topic_partition", "hour"], "left")

@@ -28,6 +28,11 @@ def dedupe_topic_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFra
     return TP.dedupe_redeliveries(topic(spark, data_dir))
 
 
+def partition_ingest_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and the longest silence per topic partition and hour, to spot stalled producers."""
+    return TP.partition_ingest_gaps(topic(spark, data_dir))
+
+
 def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and early records per publisher and arrival day, to tune stream watermarks."""
     parsed = TP.parse_news_topic(topic(spark, data_dir), keep=["broker_ts"])
@@ -49,3 +54,15 @@ DEDUPE_TOPIC_REDELIVERIES_SQL = """
 SELECT topic_partition, msg_offset, broker_ts, value FROM news_topic
 QUALIFY row_number() OVER (PARTITION BY value ORDER BY broker_ts, topic_partition, msg_offset) = 1
 """
+
+PARTITION_INGEST_GAPS_SQL = """
+WITH g AS (
+  SELECT topic_partition, msg_offset, broker_ts,
+         lag(broker_ts) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev_ts,
+         lag(msg_offset) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev_offset
+  FROM news_topic)
+SELECT topic_partition, date_trunc('hour', broker_ts) AS hour, count(*) AS records,
+       max(CASE WHEN prev_offset = msg_offset - 1
+                THEN epoch_us(broker_ts) // 1000 - epoch_us(prev_ts) // 1000 END) AS max_gap_ms
+FROM g GROUP BY 1, 2
+"""

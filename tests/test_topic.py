@@ -130,3 +130,20 @@ def test_late_arrivals_match_brute_force(spark, odd):
         n, late, ahead, mx = expected.get(key, (0, 0, 0, None))
         expected[key] = (n + 1, late + (lag > 600000), ahead + (lag < 0), lag if mx is None else max(mx, lag))
     assert got == expected
+
+
+def test_ingest_gaps_use_utc_hours_and_successors(spark):
+    base = datetime.datetime(2026, 2, 2, 9, 59, 0, tzinfo=datetime.timezone.utc)
+    rows = [(0, 0, base, b"a"), (0, 1, base + datetime.timedelta(minutes=2), b"b"),
+            (0, 2, base + datetime.timedelta(minutes=3), b"c"), (1, 0, base, b"d")]
+    df = spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_ts timestamp, value binary")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = {(r.topic_partition, r.hour.replace(tzinfo=None) if r.hour.tzinfo is None else r.hour,
+                r.records, r.max_gap_ms) for r in TP.partition_ingest_gaps(df).collect()}
+        hours = sorted({int(r.hour.timestamp()) // 3600 for r in TP.partition_ingest_gaps(df).collect()})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == [int(base.timestamp()) // 3600, int(base.timestamp()) // 3600 + 1]
+    assert sorted((p, n, g) for p, _, n, g in got) == [(0, 1, None), (0, 2, 120000), (1, 1, None)]
