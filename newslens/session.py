@@ -17,8 +17,9 @@ def build_session(master: str | None = None, app_name: str = "newslens",
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
     the RocksDB state store (stream state such as the set of seen article ids
-    lives off-heap and on local disk, checkpointed incrementally) and no web
-    UI.  On a cluster ``master`` stays ``None`` so the launcher decides, and
+    lives off-heap and on local disk, checkpointed incrementally), Spark's
+    own clean-up of checkpoint files that are no longer referenced, and no
+    web UI.  On a cluster ``master`` stays ``None`` so the launcher decides, and
     ``shuffle_partitions`` is best set to two or three times the total cores;
     AQE then coalesces small shuffles.
     """
@@ -32,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "newslens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
