@@ -67,6 +67,18 @@ def latest_headlines(results: DataFrame, n: int = LATEST_LIMIT) -> DataFrame:
                       "sentiment", round_confidence().alias("confidence"))
 
 
+def source_confidence_profile(results: DataFrame) -> DataFrame:
+    """Per publisher and predicted sentiment: rows, mean confidence and an
+    approximate median (rank error 1/10,000) -- where the model is unsure.
+
+    Partial sums and percentile digests merge per group, so a publisher with
+    a third of all rows is combined map-side.
+    """
+    return (results.groupBy("source", "sentiment")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
+                 F.percentile_approx("confidence", 0.5, PERCENTILE_ACCURACY).alias("median_confidence")))
+
+
 def headline_reach(results: DataFrame) -> DataFrame:
     """Per headline: rows, distinct publishers, first and last ingestion time.
 

@@ -47,6 +47,11 @@ def sentiment_by_source_per_day_job(spark: SparkSession, data_dir: str) -> DataF
     return R.sentiment_by_source_per_day(results(spark, data_dir))
 
 
+def source_confidence_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the model is, per publisher and predicted sentiment."""
+    return R.source_confidence_profile(results(spark, data_dir))
+
+
 def headline_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each headline spread: publishers carrying it and its time span."""
     return R.headline_reach(results(spark, data_dir))

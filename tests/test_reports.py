@@ -94,3 +94,17 @@ def test_out_of_range_times_do_not_fail_the_job(spark):
     rows = [("a", "positive", 0.5, 9_000_000_000_000_000_000, "s"), ("b", "neutral", 0.5, 60_000, "s")]
     got = R.sentiment_per_minute(results_df(spark, rows)).collect()
     assert len(got) == 2 and sum(r.positive + r.neutral for r in got) == 2
+
+
+def test_source_confidence_profile_against_exact(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/sentiment_results.parquet")
+    got = {(r.source, r.sentiment): r for r in R.source_confidence_profile(df).collect()}
+    exact = (df.groupBy("source", "sentiment")
+             .agg(F.sort_array(F.collect_list("confidence")).alias("v")).collect())
+    assert len(got) == len(exact)
+    for source, sentiment, vals in exact:
+        r = got[(source, sentiment)]
+        n = len(vals)
+        assert r.rows == n and math.isclose(r.mean_confidence, sum(vals) / n)
+        ranks = [i + 1 for i, x in enumerate(vals) if x == r.median_confidence]
+        assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= 0.01 * n + 1
