@@ -52,6 +52,11 @@ def source_confidence_profile_job(spark: SparkSession, data_dir: str) -> DataFra
     return R.source_confidence_profile(results(spark, data_dir))
 
 
+def sentiment_volume_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly result volume per publisher against its trailing day, flagging bursts and drops."""
+    return R.volume_anomalies(results(spark, data_dir))
+
+
 def headline_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each headline spread: publishers carrying it and its time span."""
     return R.headline_reach(results(spark, data_dir))
@@ -154,3 +159,24 @@ SELECT headline, count(*) AS rows, count(DISTINCT source) AS sources,
        make_timestamp(max(ingested_at) * 1000) AS last_seen
 FROM sentiment_results GROUP BY headline
 """
+
+# Hours of each publisher from its first to last, silent hours as 0; the mean of
+# the (up to) 24 hours before; once 24 hours of history exist, 'burst' above
+# 4x mean + 5, 'drop' under mean / 4 when the mean is at least 5.
+SENTIMENT_VOLUME_ANOMALIES_SQL = """
+WITH h AS (
+  SELECT source, ingested_at - (((ingested_at % 3600000) + 3600000) % 3600000) AS hour_ms, count(*) AS rows
+  FROM sentiment_results GROUP BY 1, 2),
+span AS (SELECT source, min(hour_ms) AS lo, max(hour_ms) AS hi FROM h GROUP BY source),
+cal AS (SELECT source, unnest(range(lo, hi + 1, 3600000)) AS hour_ms FROM span),
+d AS (
+  SELECT cal.source, cal.hour_ms, coalesce(h.rows, 0) AS rows
+  FROM cal LEFT JOIN h ON h.source = cal.source AND h.hour_ms = cal.hour_ms),
+m AS (
+  SELECT *, avg(rows) OVER w AS mean24, count(*) OVER w AS history
+  FROM d WINDOW w AS (PARTITION BY source ORDER BY hour_ms ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT source, make_timestamp(hour_ms * 1000) AS hour, rows, coalesce(mean24, 0.0) AS trailing_mean,
+       CASE WHEN history = 24 AND rows > mean24 * 4.0 + 5.0 THEN 'burst'
+            WHEN history = 24 AND mean24 >= 5.0 AND rows < mean24 / 4.0 THEN 'drop' END AS flag
+FROM m
+"""

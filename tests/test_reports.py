@@ -108,3 +108,16 @@ def test_source_confidence_profile_against_exact(spark, sf001):
         assert r.rows == n and math.isclose(r.mean_confidence, sum(vals) / n)
         ranks = [i + 1 for i, x in enumerate(vals) if x == r.median_confidence]
         assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_volume_anomalies_flag_silence_and_bursts(spark):
+    # Made-up traffic: 10 rows an hour for 40 hours, hour 30 silent, hour 35 with 80 rows.
+    hour = 3_600_000
+    rows = []
+    for h in range(40):
+        n = 0 if h == 30 else (80 if h == 35 else 10)
+        rows += [(f"h{h}-{i}", "neutral", 0.5, h * hour + i, "wire") for i in range(n)]
+    got = {int(r.hour.timestamp()) // 3600: (r.rows, r.flag)
+           for r in R.volume_anomalies(results_df(spark, rows)).collect()}
+    assert len(got) == 40 and got[30] == (0, "drop") and got[35] == (80, "burst")
+    assert all(flag is None for h, (_, flag) in got.items() if h not in (30, 35))
