@@ -80,33 +80,36 @@ def source_confidence_profile(results: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(results: DataFrame, factor: float = 4.0, min_mean: float = 5.0) -> DataFrame:
-    """Per publisher and UTC hour, result rows against the mean of the (up to)
-    24 hours before, with ``flag`` 'burst' (more than ``factor`` times the mean
-    plus ``min_mean``) or 'drop' (under the mean over ``factor`` when the mean
-    is at least ``min_mean``) once a full day of history exists -- to catch
-    feed outages and bursts.
-
-    Hours are counted first, then laid on a dense calendar from each
-    publisher's first to last hour so silent hours count as 0.  The trailing
-    window runs over that calendar (one row per publisher-hour), so its size
-    follows the time span, never the row volume of a busy publisher.
+    """Per publisher and UTC hour, result rows against the mean of the 24
+    hours before (silent hours count as 0), with ``flag`` 'burst' (more than
+    ``factor`` times the mean plus ``min_mean``) or 'drop' (under the mean
+    over ``factor`` when the mean is at least ``min_mean``) once a full day
+    of history exists -- to catch feed outages and bursts.
+
+    Rows cover every active hour and the silent hours up to a day after one
+    (up to the publisher's last active hour): after a silent day the mean
+    is 0 and nothing can be flagged.  The calendar is therefore at most 25
+    rows per active hour, whatever the time span -- an absurd timestamp
+    cannot blow it up -- and the trailing window is a 24-hour range over it.
     """
+    day = 24 * 3_600_000
     hour_ms = F.col("ingested_at") - F.pmod(F.col("ingested_at"), F.lit(3_600_000))
     hourly = results.groupBy("source", hour_ms.alias("hour_ms")).agg(F.count(F.lit(1)).alias("rows"))
-    span = hourly.groupBy("source").agg(F.min("hour_ms").alias("_lo"), F.max("hour_ms").alias("_hi"))
-    calendar = span.select("source", F.explode(F.sequence("_lo", "_hi", F.lit(3_600_000).cast("long")))
-                           .alias("hour_ms"))
+    following = F.sequence(F.col("hour_ms"), F.col("hour_ms") + F.lit(day), F.lit(3_600_000).cast("long"))
+    calendar = hourly.select("source", F.explode(following).alias("hour_ms")).distinct()
     dense = (calendar.join(hourly, ["source", "hour_ms"], "left")
              .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")))
-    before = Window.partitionBy("source").orderBy("hour_ms").rowsBetween(-24, -1)
-    with_mean = (dense.withColumn("trailing_mean", F.avg("rows").over(before))
-                 .withColumn("_history", F.count(F.lit(1)).over(before)))
-    full_day = F.col("_history") == 24
+    per_source = Window.partitionBy("source")
+    dense = (dense.withColumn("_first", F.min(F.when(F.col("rows") > 0, F.col("hour_ms"))).over(per_source))
+             .withColumn("_last", F.max(F.when(F.col("rows") > 0, F.col("hour_ms"))).over(per_source))
+             .where(F.col("hour_ms") <= F.col("_last")))
+    before = Window.partitionBy("source").orderBy("hour_ms").rangeBetween(-day, -1)
+    with_mean = dense.withColumn("trailing_mean", F.coalesce(F.sum("rows").over(before), F.lit(0)) / F.lit(24.0))
+    full_day = F.col("hour_ms") - F.col("_first") >= day
     flag = (F.when(full_day & (F.col("rows") > F.col("trailing_mean") * factor + min_mean), "burst")
             .when(full_day & (F.col("trailing_mean") >= min_mean)
                   & (F.col("rows") < F.col("trailing_mean") / factor), "drop"))
-    return with_mean.select("source", millis_to_timestamp("hour_ms").alias("hour"), "rows",
-                            F.coalesce(F.col("trailing_mean"), F.lit(0.0)).alias("trailing_mean"),
+    return with_mean.select("source", millis_to_timestamp("hour_ms").alias("hour"), "rows", "trailing_mean",
                             flag.alias("flag"))
 
 

@@ -160,23 +160,28 @@ SELECT headline, count(*) AS rows, count(DISTINCT source) AS sources,
 FROM sentiment_results GROUP BY headline
 """
 
-# Hours of each publisher from its first to last, silent hours as 0; the mean of
-# the (up to) 24 hours before; once 24 hours of history exist, 'burst' above
-# 4x mean + 5, 'drop' under mean / 4 when the mean is at least 5.
+# Active hours of each publisher and the silent hours up to a day after one
+# (up to its last active hour), silent hours as 0; the mean of the 24 hours
+# before; once a day of history exists, 'burst' above 4x mean + 5, 'drop'
+# under mean / 4 when the mean is at least 5.
 SENTIMENT_VOLUME_ANOMALIES_SQL = """
 WITH h AS (
   SELECT source, ingested_at - (((ingested_at % 3600000) + 3600000) % 3600000) AS hour_ms, count(*) AS rows
   FROM sentiment_results GROUP BY 1, 2),
-span AS (SELECT source, min(hour_ms) AS lo, max(hour_ms) AS hi FROM h GROUP BY source),
-cal AS (SELECT source, unnest(range(lo, hi + 1, 3600000)) AS hour_ms FROM span),
+span AS (SELECT source, min(hour_ms) AS first_ms, max(hour_ms) AS last_ms FROM h GROUP BY source),
+cal AS (
+  SELECT DISTINCT h.source, h.hour_ms + 3600000 * k AS hour_ms
+  FROM h, range(25) AS r(k)),
 d AS (
-  SELECT cal.source, cal.hour_ms, coalesce(h.rows, 0) AS rows
-  FROM cal LEFT JOIN h ON h.source = cal.source AND h.hour_ms = cal.hour_ms),
+  SELECT cal.source, cal.hour_ms, coalesce(h.rows, 0) AS rows, span.first_ms
+  FROM cal JOIN span ON span.source = cal.source AND cal.hour_ms <= span.last_ms
+  LEFT JOIN h ON h.source = cal.source AND h.hour_ms = cal.hour_ms),
 m AS (
-  SELECT *, avg(rows) OVER w AS mean24, count(*) OVER w AS history
-  FROM d WINDOW w AS (PARTITION BY source ORDER BY hour_ms ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
-SELECT source, make_timestamp(hour_ms * 1000) AS hour, rows, coalesce(mean24, 0.0) AS trailing_mean,
-       CASE WHEN history = 24 AND rows > mean24 * 4.0 + 5.0 THEN 'burst'
-            WHEN history = 24 AND mean24 >= 5.0 AND rows < mean24 / 4.0 THEN 'drop' END AS flag
+  SELECT *, coalesce(sum(rows) OVER (PARTITION BY source ORDER BY hour_ms
+                                     RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS mean24
+  FROM d)
+SELECT source, make_timestamp(hour_ms * 1000) AS hour, rows, mean24 AS trailing_mean,
+       CASE WHEN hour_ms - first_ms >= 86400000 AND rows > mean24 * 4.0 + 5.0 THEN 'burst'
+            WHEN hour_ms - first_ms >= 86400000 AND mean24 >= 5.0 AND rows < mean24 / 4.0 THEN 'drop' END AS flag
 FROM m
 """

@@ -121,3 +121,10 @@ def test_volume_anomalies_flag_silence_and_bursts(spark):
            for r in R.volume_anomalies(results_df(spark, rows)).collect()}
     assert len(got) == 40 and got[30] == (0, "drop") and got[35] == (80, "burst")
     assert all(flag is None for h, (_, flag) in got.items() if h not in (30, 35))
+
+
+def test_volume_anomalies_survive_an_absurd_timestamp(spark):
+    # Made-up rows: one publisher with a single timestamp far in the future.
+    rows = [("a", "neutral", 0.5, 1_770_000_000_000, "wire"), ("b", "neutral", 0.5, 220_000_000_000_000, "wire")]
+    got = R.volume_anomalies(results_df(spark, rows)).collect()
+    assert len(got) <= 2 * 25 and sum(r.rows for r in got) == 2
