@@ -41,8 +41,13 @@ DAY_MS = 86_400_000
 
 
 def utc_date(ms: Column | str) -> Column:
-    """The UTC calendar date of epoch milliseconds, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(DAY_MS)).cast("int"))
+    """The UTC calendar date of epoch milliseconds, whatever the session zone.
+
+    A value whose day number does not fit a DATE gives null instead of
+    failing the job.
+    """
+    days = F.floor(_col(ms) / F.lit(DAY_MS)).try_cast("int")
+    return F.date_from_unix_date(days)
 
 
 def hour_start(ts: Column | str) -> Column:

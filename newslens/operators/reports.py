@@ -95,7 +95,8 @@ def volume_anomalies(results: DataFrame, factor: float = 4.0, min_mean: float =
     day = 24 * 3_600_000
     hour_ms = F.col("ingested_at") - F.pmod(F.col("ingested_at"), F.lit(3_600_000))
     hourly = results.groupBy("source", hour_ms.alias("hour_ms")).agg(F.count(F.lit(1)).alias("rows"))
-    following = F.sequence(F.col("hour_ms"), F.col("hour_ms") + F.lit(day), F.lit(3_600_000).cast("long"))
+    last = F.coalesce(F.try_add(F.col("hour_ms"), F.lit(day).cast("long")), F.col("hour_ms"))
+    following = F.sequence(F.col("hour_ms"), last, F.lit(3_600_000).cast("long"))
     calendar = hourly.select("source", F.explode(following).alias("hour_ms")).distinct()
     dense = (calendar.join(hourly, ["source", "hour_ms"], "left")
              .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")))

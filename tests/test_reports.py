@@ -128,3 +128,10 @@ def test_volume_anomalies_survive_an_absurd_timestamp(spark):
     rows = [("a", "neutral", 0.5, 1_770_000_000_000, "wire"), ("b", "neutral", 0.5, 220_000_000_000_000, "wire")]
     got = R.volume_anomalies(results_df(spark, rows)).collect()
     assert len(got) <= 2 * 25 and sum(r.rows for r in got) == 2
+
+
+def test_days_of_out_of_range_times_are_null(spark):
+    rows = [("a", "positive", 0.5, 9_000_000_000_000_000_000, "s"), ("b", "neutral", 0.5, 0, "s")]
+    got = sorted((str(r.day), r.positive, r.neutral)
+                 for r in R.sentiment_share_by_day(results_df(spark, rows)).collect())
+    assert got == [("1970-01-01", 0, 1), ("None", 1, 0)]
