@@ -29,7 +29,7 @@ def minute_floor_millis(ms: Column | str) -> Column:
     ``ms - pmod(ms, 60000)`` floors correctly for times before 1970 as well.
     """
     ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(MINUTE_MS))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(MINUTE_MS)))
 
 
 def minute_start(ms: Column | str) -> Column:
@@ -53,4 +53,4 @@ def utc_date(ms: Column | str) -> Column:
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding a TIMESTAMP, whatever the session zone."""
     ms = F.unix_millis(_col(ts))
-    return millis_to_timestamp(ms - F.pmod(ms, F.lit(HOUR_MS)))
+    return millis_to_timestamp(F.try_subtract(ms, F.pmod(ms, F.lit(HOUR_MS))))

@@ -93,7 +93,7 @@ def volume_anomalies(results: DataFrame, factor: float = 4.0, min_mean: float =
     cannot blow it up -- and the trailing window is a 24-hour range over it.
     """
     day = 24 * 3_600_000
-    hour_ms = F.col("ingested_at") - F.pmod(F.col("ingested_at"), F.lit(3_600_000))
+    hour_ms = F.try_subtract(F.col("ingested_at"), F.pmod(F.col("ingested_at"), F.lit(3_600_000)))
     hourly = results.groupBy("source", hour_ms.alias("hour_ms")).agg(F.count(F.lit(1)).alias("rows"))
     last = F.coalesce(F.try_add(F.col("hour_ms"), F.lit(day).cast("long")), F.col("hour_ms"))
     following = F.sequence(F.col("hour_ms"), last, F.lit(3_600_000).cast("long"))
