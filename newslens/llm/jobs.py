@@ -10,8 +10,8 @@ from newslens.llm import exact_dedup, near_dedup, packing, pii, quality, secrets
 from newslens.sources.tables import read_table
 
 
-def _counted(spans: str, kind, name: str) -> Column:
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(name)
+def _counted(spans: str, value, name: str, field: str = "kind") -> Column:
+    return F.size(F.filter(spans, lambda s: s[field] == value)).cast("bigint").alias(name)
 
 
 def _joined(spans: Column, kinds: list[str] | None = None) -> Column:
@@ -29,7 +29,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[_counted("spans", k, f"n_{kind}") for k, kind in enumerate(secrets.KINDS[:3])],
         F.sha2(_joined(F.filter("spans", lambda s: s["kind"] != bare), secrets.KINDS), 256).alias("base_sha256"),
         _joined(F.col("spans"), secrets.KINDS).alias("spans"),
-        *[F.size(F.filter("spans", lambda s, v=v: s["verdict"] == v)).alias(f"n_{v}") for v in ("live", "example")])
+        *[_counted("spans", verdict, f"n_{verdict}", "verdict") for verdict in ("live", "example")])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _repeat_words(text: texts.Texts, word: texts.Words) -> np.ndarray:
     return np.bincount(word.text[covered], minlength=len(text.bounds) - 1)
 
 
-def count_text(column: pa.Array) -> pa.StructArray:
+def count_text(column: pa.Array) -> pa.Array:
     """The ``COUNTS`` of every whole text of a column."""
     parts = []
     for text in texts.slices(column):
