@@ -23,6 +23,8 @@ from newslens.session import work_dir
 
 WIDTH = 5
 _SKETCH = pa.struct([("n", pa.int64()), ("key", pa.binary()), ("signature", pa.list_(pa.int32()))])
+_FULL = pa.struct([("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
+PARITY = 1024
 
 
 def _sets(text: texts.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +76,19 @@ def _sketch(coordinates: int):
 
 
 def _shingles(column: pa.Array) -> pa.Array:
+    """Each text's distinct shingles, and for each of ``PARITY`` classes of them whether it has an odd number."""
     parts = []
     for text in texts.slices(column):
         shingle, owner = _sets(text)
-        places = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(text.bounds) - 1))))
-        parts.append(pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(shingle.view(np.int64))))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+        n = len(text.bounds) - 1
+        places = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=n))))
+        odd = np.bincount(owner * PARITY + (shingle % np.uint64(PARITY)).astype(np.int64), minlength=n * PARITY) & 1
+        parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        parts.append(pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(shingle.view(np.int64))),
+             pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (PARITY // 64)), pa.array(parity))],
+            fields=list(_FULL)))
+    return pa.concat_arrays(parts) if parts else pa.array([], _FULL)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least_matches: int = 0) -> DataFrame:
@@ -97,8 +106,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least_matches: i
 def _bridges(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs in different groups that share one of their rarest shingles.
 
-    Of two sets as similar as ``percent``, the smaller one's first ``index`` and
-    the larger one's first ``probe`` shingles, rarest first, have one in common.
+    Two sets as similar as ``percent`` have a shingle in common that comes early
+    in both when the rarest come first; how early follows from their sizes.
     ``label`` names a set's group, larger groups higher; pairs inside the
     largest group of a shingle are never formed.
     """
@@ -116,16 +125,19 @@ def _bridges(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
            .agg(F.array_sort(F.collect_list(F.struct("df", "shingle", "low", "main"))).alias("posts")))
     unique = F.col("n") - F.size("posts")
     probe = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    index = F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1
-    posts = (own.select("key", "label", "n", (index - unique).alias("index"),
+    posts = (own.join(sets.select("key", "parity"), "key").select("key", "label", "n", "parity", unique.alias("unique"),
                         F.posexplode(F.slice("posts", 1, F.greatest(probe - unique, F.lit(0)).cast("int"))))
              .where("col.low < col.main")
-             .select("key", "label", "n", (F.col("pos") < F.col("index")).alias("rare"), "col.shingle", "col.main")
+             .select("key", "label", "n", "parity", (F.col("unique") + F.col("pos")).alias("place"), "col.shingle", "col.main")
              .checkpoint())
     one, two = posts.where("label < main").alias("one"), posts.alias("two")
+    # So many shingles must two sets of these sizes share; the first of them comes early in both.
+    least = f"ceil({percent} * (one.n + two.n) / {100 + percent})"
+    # Parities differ at no more places than the sets do, so this drops no link.
+    apart = " + ".join(f"bit_count(one.parity[{k}] ^ two.parity[{k}])" for k in range(PARITY // 64))
     return (one.join(two, "shingle").where(
-        "one.label != two.label and ((one.n <= two.n and one.rare) or (one.n >= two.n and two.rare)) "
-        f"and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)")
+        f"one.label != two.label and one.place <= one.n - {least} and two.place <= two.n - {least} "
+        f"and {apart} <= one.n + two.n - 2 * {least}")
         .select(F.least("one.key", "two.key").alias("a"), F.greatest("one.key", "two.key").alias("b")).distinct())
 
 
@@ -166,8 +178,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     asked = classes.join(rare.select("key").distinct(), "key").select(F.col("id").alias("asked")).checkpoint()
     sets = (docs.join(broadcast_if_small(asked, 1_000_000), F.col("id").eqNullSafe(F.col("asked")), "leftsemi")
-            .select(_sketch(coordinates)("text").alias("sketch"), F.arrow_udf(_shingles, "array<bigint>")("text")
-                    .alias("shingles")).select("sketch.key", "sketch.signature", "shingles").checkpoint())
+            .select(_sketch(coordinates)("text").alias("sketch"), F.arrow_udf(
+                _shingles, "shingles array<bigint>, parity array<bigint>")("text").alias("full"))
+            .select("sketch.key", "sketch.signature", "full.*").checkpoint())
     links = _confirmed(stars, sets, percent, least_matches).checkpoint()
     bridges = _confirmed(_bridges(sets, components(links), percent), sets, percent).checkpoint()
     groups = components(links.union(bridges))
