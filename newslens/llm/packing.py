@@ -66,8 +66,9 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id
         return pa.array(found, _PIECES)
 
     kind = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+    # The outer form keeps Spark from testing the array first, which would encode every text twice.
     return (docs.select(F.col(id_col).alias("id"), F.arrow_udf(run, kind)(F.col(text_col)).alias("pieces"))
-            .select(F.col("id").alias(id_col), F.inline("pieces")))
+            .select(F.col("id").alias(id_col), F.inline_outer("pieces")))
 
 
 def _exact_fill(left: np.ndarray, gap: int) -> list[int] | None:
