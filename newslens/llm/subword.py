@@ -23,7 +23,7 @@ from newslens.llm import texts
 SPACE = "▁"
 _PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded parts that a worker remembers; beyond them it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class MergeVocabulary:
