@@ -122,8 +122,10 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
     words = F.col(f"{name}.n_words")
     failed = (words < 50) | (100 * F.col(f"{name}.n_repeat_words") > 50 * words)
     shares = {m: F.col(f"{name}.{a}") / F.greatest(F.col(f"{name}.{b}"), F.lit(1)) for m, (a, b, _) in MEASURES.items()}
-    sketches = (rows.where(~failed).groupBy(key)
-                .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(v).alias(m) for m, v in shares.items()]))
+    # Sketches skip nulls; a filter here would make Spark count every text once more.
+    sketches = (rows.groupBy(key)
+                .agg(F.count_if(~failed).alias("n"),
+                     *[F.kll_sketch_agg_double(F.when(~failed, v)).alias(m) for m, v in shares.items()]))
     sketches = sketches.checkpoint()
     by_lang = sketches.groupBy(F.col(f"{key}.lang").alias("of")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
