@@ -20,31 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def small_lookup(df: DataFrame, key: str, value: str, max_rows: int = DEFAULT_BROADCAST_ROWS):
-    """Collect a key -> value table of at most ``max_rows`` rows as a map literal.
-
-    Returns ``None`` when the table is larger, so the caller joins instead.  A
-    map literal is evaluated inside generated code, with no join at all.
-    """
-    rows = df.select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    pairs = []
-    for r in rows:
-        pairs.extend([F.lit(r[0]), F.lit(r[1])])
-    return F.create_map(*pairs) if pairs else None
-
-
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Compute a small aggregate once and reuse it in every branch of a plan.
-
-    Up to ``max_rows`` rows are collected into a local DataFrame, so later
-    metrics read the tiny result instead of recomputing the aggregation over
-    its large input.  A larger result is persisted instead.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.persist()

@@ -20,7 +20,7 @@ def millis_to_timestamp(ms: Column | str) -> Column:
     A value beyond the TIMESTAMP range gives null instead of failing the job.
     """
     ms = _col(ms)
-    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def minute_floor_millis(ms: Column | str) -> Column:

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# The storage layout of an MLlib vector (type 0 = sparse, 1 = dense).
-_VECTOR_STRUCT = ("struct<v:struct<type:tinyint,size:int,"
-                  "indices:array<int>,values:array<double>>>")
-
 
 def vector_entries(vector: Column | str) -> Column:
     """The stored entries of a vector as ``array<struct<index:int, value:double>>``.
@@ -17,7 +13,7 @@ def vector_entries(vector: Column | str) -> Column:
     every position.  Everything runs in the JVM.
     """
     vector = F.col(vector) if isinstance(vector, str) else vector
-    s = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_STRUCT)["v"]
+    s = F.unwrap_udt(vector)  # type 0 is sparse, 1 is dense
     dense_idx = F.sequence(F.lit(0), F.greatest(F.size(s["values"]) - 1, F.lit(0)))
     idx = F.when(s["type"] == 0, s["indices"]).otherwise(
         F.when(F.size(s["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>")))

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from newslens.functions.hashing import seeded_unit
 from newslens.functions.ordering import dense_positions
-from newslens.functions.sizing import small_lookup
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_FRACTION = 0.2
-# Above this many distinct labels a label lookup is a join rather than a map expression.
-MAX_BROADCAST_LABELS = 10_000
 
 
 def clean_corpus(df: DataFrame, text_col: str = "sentence", label_col: str = "sentiment") -> DataFrame:
@@ -71,14 +68,11 @@ def class_weights(df: DataFrame) -> DataFrame:
 def attach_weights(df: DataFrame, weights: DataFrame) -> DataFrame:
     """Each row's class weight, 1.0 for a label absent from ``weights``.
 
-    The weights table has one row per class; when it is class-sized it becomes
-    a map expression (no join), otherwise a left join.
+    The weights table has one row per class, the same classes that a fitted
+    model holds in memory, so it is broadcast.
     """
     weights = weights.where(F.col("label").isNotNull())
-    lookup = small_lookup(weights, "label", "weight", MAX_BROADCAST_LABELS)
-    if lookup is not None:
-        return df.withColumn("weight", F.coalesce(lookup[F.col("label")], F.lit(1.0)))
-    return (df.join(weights.select("label", "weight"), "label", "left")
+    return (df.join(F.broadcast(weights.select("label", "weight")), "label", "left")
             .select(*df.columns, F.coalesce(F.col("weight"), F.lit(1.0)).alias("weight")))
 
 
@@ -94,9 +88,11 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, col: str = "headline")
     """A seeded permutation: ``position`` 0..n-1, then the column.
 
     Rows are ordered by ``md5(seed:text)`` (then the text itself), which
-    depends only on the seed and the rows, never on partitioning.
+    depends only on the seed and the rows, never on partitioning; a row hash
+    spreads the copies of a frequent text over tasks.
     """
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col(col)))
     keyed = df.select(F.col(col), key.alias("_key"))
-    return (dense_positions(keyed, [F.col("_key"), F.col(col)])
+    return (dense_positions(keyed.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())),
+                            [F.col("_key"), F.col(col), F.col("_row")])
             .select("position", col))

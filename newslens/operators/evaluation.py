@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from newslens.functions.sizing import broadcast_if_small, materialize_small
+from newslens.functions.sizing import broadcast_if_small
+from newslens.session import work_dir
 
 UNKNOWN = "unknown"
 
@@ -42,9 +43,9 @@ def prediction_counts(pred: DataFrame, labels: DataFrame) -> DataFrame:
     (null label, or a label not exactly in the model's list); ``predicted`` is
     the label at the predicted index or 'unknown'.
     """
-    counts = materialize_small(
-        pred.groupBy("model_version", "label", predicted_index().alias("pred_index"))
-        .agg(F.count(F.lit(1)).alias("count")))
+    work_dir(pred.sparkSession)
+    counts = (pred.groupBy("model_version", "label", predicted_index().alias("pred_index"))
+              .agg(F.count(F.lit(1)).alias("count")).checkpoint())
     lab = labels.select("model_version", "label", F.col("label_index").alias("true_index"))
     names = labels.select("model_version", F.col("label_index").alias("pred_index"),
                           F.col("label").alias("_pl"))
@@ -80,19 +81,19 @@ def per_class_f1(confusion: DataFrame, labels: DataFrame) -> DataFrame:
     ``f1 = 2TP / (2TP + FP + FN) = 2TP / (support + predicted)``; a class never
     true and never predicted scores 0.
     """
-    tp = (confusion.where(F.col("true_index") == F.col("pred_index"))
-          .groupBy("model_version", F.col("true_index").alias("label_index"))
-          .agg(F.sum("count").alias("tp")))
-    support = (confusion.groupBy("model_version", F.col("true_index").alias("label_index"))
-               .agg(F.sum("count").alias("support")))
-    predicted = (confusion.where(F.col("pred_index").isNotNull())
-                 .groupBy("model_version", F.col("pred_index").alias("label_index"))
-                 .agg(F.sum("count").alias("predicted")))
+    # Each confusion row speaks once for its true class and once for its predicted one.
+    none = F.lit(0).cast("long")
+    hit = F.when(F.col("true_index") == F.col("pred_index"), F.col("count")).otherwise(none)
+    sides = F.array(
+        F.struct(F.col("true_index").alias("label_index"), hit.alias("tp"), F.col("count").alias("support"),
+                 none.alias("predicted")),
+        F.struct(F.col("pred_index").alias("label_index"), none.alias("tp"), none.alias("support"),
+                 F.col("count").alias("predicted")))
+    counts = (confusion.select("model_version", F.inline(sides)).groupBy("model_version", "label_index")
+              .agg(*[F.sum(c).alias(c) for c in ("tp", "support", "predicted")]))
     models = confusion.select("model_version").distinct()
     classes = labels.select("model_version", "label_index", "label").join(models, "model_version")
-    stats = (classes.join(tp, ["model_version", "label_index"], "left")
-             .join(support, ["model_version", "label_index"], "left")
-             .join(predicted, ["model_version", "label_index"], "left")
+    stats = (classes.join(counts, ["model_version", "label_index"], "left")
              .fillna(0, subset=["tp", "support", "predicted"]))
     denom = F.col("support") + F.col("predicted")
     f1 = F.when(denom > 0, 2.0 * F.col("tp") / denom).otherwise(F.lit(0.0))

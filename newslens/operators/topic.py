@@ -8,10 +8,30 @@ from newslens.functions.timefmt import hour_start
 from newslens.schemas import NEWS_JSON, SOURCE_DEFAULT, SOURCE_MAX_CHARS
 
 
+_END = "~end~"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _payload(records: DataFrame) -> Column:
-    """The value bytes read as a news JSON object (a struct column)."""
+    """The value bytes read as one complete news JSON object (a struct column), else null.
+
+    The parser stops after the first value it needs.  Inside an array with a
+    marker behind it, the object must end where the bytes do.
+    """
     text = F.expr("make_valid_utf8(CAST(value AS STRING))")
-    return F.from_json(text, NEWS_JSON)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"source":"{_END}"}}]'))
+    parsed = F.from_json(framed, "array<struct<headline:variant,timestamp:bigint,source:string>>", _STRICT)
+
+    def typed(items: Column) -> Column:
+        headline = F.get(items, F.lit(0))["headline"]
+        kind = F.schema_of_variant(headline)
+        plain = (kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+        return F.struct(F.when(plain, F.try_variant_get(headline, "$", "string")).alias("headline"),
+                        F.get(items, F.lit(0))["timestamp"].alias("timestamp"),
+                        F.get(items, F.lit(0))["source"].alias("source"))
+
+    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, F.lit(1))["source"] == _END))
+    return F.get(F.transform(whole, typed), F.lit(0)).cast(NEWS_JSON)
 
 
 def parse_news(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newslens.functions.sizing import materialize_small
+from newslens.session import work_dir
 from newslens.operators import evaluation as ev
 from newslens.operators import features as fx
 from newslens.operators.corpus import (DEFAULT_SEED, DEFAULT_TEST_FRACTION, attach_weights,
@@ -74,11 +74,12 @@ def evaluation_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
     labels = model_labels(model)
     lab = labels_frame(spark, labels)
     pred = model.transform(test.select("text", "label"))
-    confusion = materialize_small(
+    work_dir(spark)
+    confusion = (
         pred.groupBy(F.col("label_index").cast("int").alias("true_index"),
                      ev.predicted_index().alias("pred_index"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("model_version", F.lit(TRAINED)))
+        .withColumn("model_version", F.lit(TRAINED)).checkpoint())
     class_f1 = ev.per_class_f1(confusion, lab)
     acc = ev.accuracy(confusion).select(F.lit("accuracy").alias("metric"),
                                         F.lit(None).cast("string").alias("label"),
@@ -93,23 +94,27 @@ def evaluation_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
     return acc.unionByName(wf1).unionByName(mf1).unionByName(per)
 
 
+def fit_partitions(weights: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
+    """Partitions for the rows that the class counts in ``weights`` add up to, without an upper limit."""
+    rows = weights.agg(F.sum("count")).first()[0] or 0
+    return max(1, -(-rows // rows_per_partition))
+
+
 def train_model(corpus: DataFrame, seed: int = DEFAULT_SEED,
                 test_fraction: float = DEFAULT_TEST_FRACTION, **params):
     """Split the cleaned corpus, weight the training rows, fit, and evaluate.
 
     Returns ``(model, metrics)``.  The weighted training split is persisted
     because every fitting pass reads it, in one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows (at most the cluster's parallelism); the
-    row count comes from the class counts, which the weights need anyway.
+    ``ROWS_PER_FIT_PARTITION`` rows. The class counts are computed once, for the
+    row count and the weights.
     """
     split = split_train_test(corpus, test_fraction, seed)
     train = split.where(F.col("split") == "train").select("text", "label")
     test = split.where(F.col("split") == "test").select("text", "label")
-    weights = class_weights(train)
-    n_rows = weights.agg(F.sum("count")).first()[0] or 0
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(parallelism, -(-n_rows // ROWS_PER_FIT_PARTITION)))
-    weighted = attach_weights(train, weights).repartition(partitions).persist()
+    work_dir(train.sparkSession)
+    weights = class_weights(train).checkpoint()
+    weighted = attach_weights(train, weights).repartition(fit_partitions(weights)).persist()
     try:
         model = fit_classifier(weighted, **params)
     finally:

@@ -65,12 +65,10 @@ def shuffle_rows_job(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_S
     return C.shuffle_rows(C.extract_headlines(corpus_table(spark, data_dir)), seed)
 
 
-def replay_corpus_job(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_SEED) -> DataFrame:
-    """One replay cycle: shuffled headlines stamped with the send time and
-    source 'synthetic'.  The rate-limited, endless form is
-    :func:`newslens.streaming.replay.replay_stream`."""
-    shuffled = C.shuffle_rows(C.extract_headlines(corpus_table(spark, data_dir)), seed)
-    return FD.stamp_news(shuffled)
+def replay_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One replay cycle: the headlines stamped with the send time and source
+    'synthetic'.  The messages carry no order, so none is made."""
+    return FD.stamp_news(C.extract_headlines(corpus_table(spark, data_dir)))
 
 
 # The same results stated in plain SQL over the stored tables, for tests.

@@ -11,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newslens.functions.partitioning import spread
@@ -27,8 +28,11 @@ _models: dict[str, tuple[PipelineModel, list[str]]] = {}
 
 
 def model_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir`` is saved, under the shared work folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """Where the model trained on ``data_dir`` is saved, under the shared work folder, named by the corpus's rows."""
+    corpus = cleaned_corpus(spark, data_dir)
+    # An order-free digest of the rows: a changed corpus has another model.
+    seen = corpus.agg(F.count("*"), F.sum(F.xxhash64(*corpus.columns).cast("decimal(38,0)"))).first()
+    key = hashlib.sha1(f"{seen[0]}:{seen[1]}".encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "models", key)
 
 
@@ -50,8 +54,9 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, li
     try:
         _models[folder] = load_model(spark, folder)
         return _models[folder]
-    except Exception:  # no saved model yet (or an unreadable one): train afresh
-        pass
+    except Exception as error:
+        if "does not exist" not in str(error):  # only a missing model is trained afresh
+            raise
     model, labels, _ = train_and_save(spark, data_dir)
     return model, labels
 
@@ -65,10 +70,12 @@ def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted classifier's per-class parameters: intercept, coefficient norm
     and non-zero coefficient count, one row per trained label."""
-    model, labels = trained_model(spark, data_dir)
+    model, labels, _ = train_and_save(spark, data_dir)
     lr = model.stages[-1]
     coef = lr.coefficientMatrix.toArray()
     intercepts = lr.interceptVector.toArray()
+    if len(labels) == 2 and len(coef) == 1:  # two classes share one row, which describes the second
+        coef, intercepts = np.concatenate((-coef, coef)), np.concatenate((-intercepts, intercepts))
     rows = [(labels[i] if i < len(labels) else None, i, float(intercepts[i]),
              float((coef[i] ** 2).sum() ** 0.5), int((coef[i] != 0).sum()))
             for i in range(coef.shape[0])]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslens.functions.partitioning import spread
@@ -69,19 +69,19 @@ def start_scoring(raw: DataFrame, model: PipelineModel, labels: list[str], sink_
 
 
 def scored_output(spark: SparkSession, sink_root: str, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame:
-    """Every row the scoring stream wrote: results and rejects together.
+    """Every row the scoring stream wrote, with the record's own source: results and rejects together.
 
     A folder that no batch has written yet (no rows, or no rejects) reads as
     empty, on any file system.
     """
     key_schema = "".join(f"{k} {'int' if k == 'topic_partition' else 'bigint'}, " for k in keep)
-    cols = list(keep) + ["headline", "sentiment", "confidence", "ingested_at", "source"]
+    cols = list(keep) + ["headline", "sentiment", "confidence", "ingested_at", F.col("record_source").alias("source")]
     empty = spark.createDataFrame([], key_schema + "headline string, sentiment string, "
                                   "confidence double, ingested_at bigint, source string")
     parts = []
     for reader in (read_results, read_rejects):
         try:
-            parts.append(reader(spark, sink_root, key_schema).select(*cols))
+            parts.append(reader(spark, sink_root, key_schema + "record_source string, ").select(*cols))
         except AnalysisException:  # nothing written to this folder
             continue
     out = empty

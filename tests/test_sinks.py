@@ -43,7 +43,7 @@ def test_jdbc_append_creates_table_and_keeps_repeats(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     RS.append_results_jdbc(df, url, "results", DERBY)
     RS.append_results_jdbc(df, url, "results", DERBY)
-    got = read_results_jdbc(spark, url, "results", DERBY, partitions=3)
+    got = read_results_jdbc(spark, url, "results", DERBY, rows_per_partition=100)
     assert rows_of(got.collect()) == rows_of(rows * 2)
     bad = spark.createDataFrame([("c", "neutral", 0.5, None, "s")], SCHEMA)
     with pytest.raises(Exception):
