@@ -126,7 +126,8 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
     sketches = (rows.groupBy(key)
                 .agg(F.count_if(~failed).alias("n"),
                      *[F.kll_sketch_agg_double(F.when(~failed, v)).alias(m) for m, v in shares.items()]))
-    sketches = sketches.checkpoint()
+    # Without a text that passes the base rules, a group needs no thresholds.
+    sketches = sketches.checkpoint().where("n > 0")
     by_lang = sketches.groupBy(F.col(f"{key}.lang").alias("of")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     own = sketches.join(by_lang, F.col(f"{key}.lang") == F.col("of"))
