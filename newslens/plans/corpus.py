@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newslens.operators import corpus as C
 from newslens.operators import feed as FD
 from newslens.schemas import CORPUS
+from newslens.session import fresh_dir, work_dir
+from newslens.sinks.topic import publish_news_files
 from newslens.sources.tables import table_path
 
 
@@ -65,12 +67,21 @@ def shuffle_rows_job(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_S
     return C.shuffle_rows(C.extract_headlines(corpus_table(spark, data_dir)), seed)
 
 
-def replay_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One replay cycle: the headlines stamped with the send time and source
     'synthetic'.  The messages carry no order, so none is made."""
     return FD.stamp_news(C.extract_headlines(corpus_table(spark, data_dir)))
 
 
+def replay_corpus_job(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """One replay cycle of the corpus as news records, published as messages in
+    ``topic_dir``, by default a new folder of the work folder."""
+    work_dir(spark)
+    records = replay_records(spark, data_dir).checkpoint()
+    publish_news_files(FD.encode_news(records), topic_dir or fresh_dir(spark, "topic"))
+    return records
+
+
 # The same results stated in plain SQL over the stored tables, for tests.
 CLEAN_CORPUS_SQL = """
 SELECT sentence AS text, sentiment AS label

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import feed as FD
-from newslens.plans.corpus import replay_corpus_job
+from newslens.plans.corpus import replay_records
+from newslens.session import fresh_dir, work_dir
+from newslens.sinks.topic import publish_news_files
 from newslens.sources.tables import read_table
 
 
@@ -28,20 +30,34 @@ def feed_poll_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_poll_health(polls(spark, data_dir))
 
 
-def ingest_news_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News records: first arrival of each accepted article id, time in ms."""
-    return FD.ingest_feed(polls(spark, data_dir))
+def ingest_news_feed_job(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """News records: first arrival of each accepted article id, time in ms.
 
+    They are published as messages in ``topic_dir``, by default a new folder
+    of the work folder.
+    """
+    work_dir(spark)
+    records = FD.ingest_feed(polls(spark, data_dir)).checkpoint()
+    publish_news_files(FD.encode_news(records), topic_dir or fresh_dir(spark, "topic"))
+    return records
 
-def encode_news_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic messages for the ingested records, keyed here by article id."""
-    return FD.encode_news(FD.ingest_feed(polls(spark, data_dir)), keep=["id"])
+
+def encode_news_records_job(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """The topic messages for the ingested records, with the article id beside each.
+
+    The messages are published without it in ``topic_dir``, by default a new
+    folder of the work folder.
+    """
+    work_dir(spark)
+    messages = FD.encode_news(FD.ingest_feed(polls(spark, data_dir)), keep=["id"]).checkpoint()
+    publish_news_files(messages, topic_dir or fresh_dir(spark, "topic"))
+    return messages
 
 
 def merge_live_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live feed records and one replay cycle of the corpus, as one topic feed."""
     live = FD.ingest_feed(polls(spark, data_dir))
-    return FD.merge_feeds(live, replay_corpus_job(spark, data_dir))
+    return FD.merge_feeds(live, replay_records(spark, data_dir))
 
 
 # The same results in plain SQL.  A body counts when it is valid JSON; an item when it is an

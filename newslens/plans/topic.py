@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import reports as R
 from newslens.operators import topic as TP
+from newslens.session import fresh_dir, work_dir
 from newslens.sources.tables import read_table
 
 
@@ -18,9 +19,16 @@ def parse_news_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.parse_news_topic(topic(spark, data_dir))
 
 
-def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its validation verdict; null ``reason`` means valid."""
-    return TP.quarantine(topic(spark, data_dir))
+def quarantine_bad_records_job(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Every record with its validation verdict; null ``reason`` means valid.
+
+    Rejected records are appended with their reason to the Parquet table
+    ``reject_dir``, by default a new folder of the work folder.
+    """
+    work_dir(spark)
+    verdicts = TP.quarantine(topic(spark, data_dir)).checkpoint()
+    verdicts.where("reason is not null").write.mode("append").parquet(reject_dir or fresh_dir(spark, "rejects"))
+    return verdicts
 
 
 def dedupe_topic_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:

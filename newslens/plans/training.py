@@ -15,8 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newslens.functions.partitioning import spread
-from newslens.operators import feed as FD
-from newslens.operators import topic as TP
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
 from newslens.plans.corpus import cleaned_corpus
@@ -93,19 +91,6 @@ def score_headlines_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "sentiment", "confidence")
 
 
-def score_live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed feed -> news records -> topic messages -> parsed -> scored results.
-
-    The records go through the same JSON encoding and parsing as the topic, so
-    the rows equal what the streaming scorer would write for them.
-    """
-    model, labels = trained_model(spark, data_dir)
-    records = FD.ingest_feed(read_table(spark, data_dir, "feed_polls"))
-    messages = FD.encode_news(records).select(F.encode("value", "UTF-8").alias("value"))
-    parsed = TP.parse_news_topic(messages, keep=[])
-    return score_to_results(model, labels, parsed)
-
-
 def rescore_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How re-scoring the stored results with the current model would change
     them: rows by stored sentiment and new sentiment, with each pair's share

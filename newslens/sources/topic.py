@@ -35,3 +35,9 @@ def read_topic_files_stream(spark: SparkSession, folder: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_message_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages published as text files in ``folder`` and its subfolders: ``value`` alone."""
+    return (spark.readStream.option("recursiveFileLookup", "true").text(folder)
+            .select(F.encode("value", "UTF-8").alias("value")))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from newslens.functions.timefmt import millis_to_timestamp, minute_start
 from newslens.operators.reports import LATEST_LIMIT, SENTIMENTS, latest_headlines, latest_order
-from newslens.sinks.results import write_batch_parquet
+from newslens.streaming.sinks import SnapshotWriter, read_latest_snapshot
 
 
 def _counts():
@@ -42,58 +40,32 @@ def watermarked_minute_counts(results: DataFrame, delay: str = "10 minutes") ->
             .select(F.col("w.start").alias("time"), *SENTIMENTS))
 
 
-LATEST_STATE = ("ingested_at bigint, source string, headline string, sentiment string, "
-                "confidence double, batch_id bigint")
+LATEST_STATE = "ingested_at bigint, source string, headline string, sentiment string, confidence double"
 
 
-class LatestHeadlinesWriter:
+class LatestHeadlinesWriter(SnapshotWriter):
     """Keep the newest ``n`` rows across micro-batches.
 
-    State is the top ``n`` after each batch, stored as version ``batch_id``.
     A batch merges its own top ``n`` (a per-partition top-n, never a sort of
-    the batch) with the newest earlier version, so state stays at ``n`` rows
+    the batch) with the version before it, so state stays at ``n`` rows
     however long the stream runs, and a replayed batch rewrites its version.
     """
 
     def __init__(self, path: str, n: int = LATEST_LIMIT):
-        self.path = path
+        super().__init__(path)
         self.n = n
 
-    def _previous(self, spark, batch_id: int) -> DataFrame | None:
-        """The state written by the previous batch.
-
-        Every batch writes a version, and a batch replayed after a failure
-        keeps its id, so batch ``n`` reads version ``n - 1`` directly instead
-        of listing every version.  If that folder is missing, the newest older
-        version is used.
-        """
-        if batch_id == 0:
-            return None
-        state_schema = LATEST_STATE.replace(", batch_id bigint", "")
-        try:
-            return spark.read.schema(state_schema).parquet(os.path.join(self.path, f"batch_id={batch_id - 1}"))
-        except AnalysisException:
-            pass
-        try:
-            older = spark.read.schema(LATEST_STATE).parquet(self.path).where(F.col("batch_id") < batch_id)
-        except AnalysisException:  # no state written yet
-            return None
-        newest = older.select(F.max("batch_id")).scalar()
-        if newest is None:
-            return None
-        return older.where(F.col("batch_id") == newest).drop("batch_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cols = ["ingested_at", "source", "headline", "sentiment", "confidence"]
         top = batch.select(*cols).orderBy(*latest_order()).limit(self.n)
-        prev = self._previous(batch.sparkSession, batch_id)
-        if prev is not None:
-            top = top.unionByName(prev).orderBy(*latest_order()).limit(self.n)
-        write_batch_parquet(top.coalesce(1), self.path, batch_id, ())
+        try:
+            before = read_latest_snapshot(batch.sparkSession, self.path, LATEST_STATE, before=batch_id)
+            top = top.unionByName(before).orderBy(*latest_order()).limit(self.n)
+        except AnalysisException:  # the first version
+            pass
+        super().__call__(top.coalesce(1), batch_id)
 
 
 def read_latest_headlines(spark, path: str, n: int = LATEST_LIMIT) -> DataFrame:
     """The current top ``n`` in the report's shape."""
-    state = spark.read.schema(LATEST_STATE).parquet(path)
-    newest = state.select(F.max("batch_id")).scalar()
-    return latest_headlines(state.where(F.col("batch_id") == newest).drop("batch_id"), n)
+    return latest_headlines(read_latest_snapshot(spark, path, LATEST_STATE), n)
