@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from newslens.operators import feed as FD
 from newslens.operators.scoring import score_to_results
 from newslens.operators.topic import parse_news_topic
-from newslens.plans import corpus, feed, topic, training
+from newslens.plans import corpus, feed, streams, topic, training
+from tests.helpers import rows_of
 
 
 def test_ingest_lag_quantiles_against_exact_ranks(spark, sf001):
@@ -55,9 +56,33 @@ def test_encoded_feed_records_parse_back(spark, sf001):
     assert {(r.id, r.text, r.ingested_at, r.source) for r in back.collect()} == expected
 
 
+def test_published_messages_hold_the_returned_records(spark, tiny, scratch):
+    for name, job in [("feed", feed.ingest_news_feed_job), ("replay", corpus.replay_corpus_job)]:
+        records = job(spark, tiny, f"{scratch}/{name}")
+        sent = spark.read.text(f"{scratch}/{name}")
+        assert rows_of(sent.collect()) == rows_of(FD.encode_news(records).collect())
+    messages = feed.encode_news_records_job(spark, tiny, f"{scratch}/messages")
+    assert rows_of(spark.read.text(f"{scratch}/messages").collect()) == rows_of(messages.select("value").collect())
+
+
+def test_rejected_records_are_stored_with_their_reason(spark, tiny, scratch):
+    verdicts = topic.quarantine_bad_records_job(spark, tiny, f"{scratch}/rejects")
+    rejected = verdicts.where("reason is not null").collect()
+    assert rejected and rows_of(spark.read.parquet(f"{scratch}/rejects").collect()) == rows_of(rejected)
+
+
+def test_batch_scoring_gives_every_row_and_mostly_its_label(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/holdout_predictions.parquet")
+    scored = training.score_headlines_batch_job(spark, sf001)
+    assert sorted(r.row_id for r in scored.collect()) == sorted(r.row_id for r in stored.collect())
+    labelled = stored.where(F.col("label").isin("neutral", "positive", "negative")).join(scored, "row_id")
+    agreed, n = labelled.agg(F.count_if(F.col("label") == F.col("sentiment")), F.count("*")).first()
+    assert n > 0 and agreed >= 0.8 * n
+
+
 def test_live_feed_path_equals_scoring_the_records(spark, tiny):
     model, labels = training.trained_model(spark, tiny)
-    got = training.score_live_feed_job(spark, tiny).collect()
+    got = streams.score_live_feed_job(spark, tiny).collect()
     records = FD.ingest_feed(spark.read.parquet(f"{tiny}/feed_polls.parquet"))
     parsed = records.where(F.length("headline") > 0).select(
         F.col("headline").alias("text"), F.col("timestamp").alias("ingested_at"), "source")
