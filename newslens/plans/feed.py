@@ -54,6 +54,11 @@ def encode_news_records_job(spark: SparkSession, data_dir: str, topic_dir: str |
     return messages
 
 
+def article_revision_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All wordings of each article's headline; ingestion itself keeps only the first."""
+    return FD.revision_history(FD.decode_feed(polls(spark, data_dir), keep=["poll_id", "polled_at"]))
+
+
 def merge_live_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live feed records and one replay cycle of the corpus, as one topic feed."""
     live = FD.ingest_feed(polls(spark, data_dir))
@@ -113,6 +118,18 @@ SELECT id, headline, datetime * 1000 AS timestamp, source FROM accepted
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at, poll_id, item_pos) = 1
 """
 
+ARTICLE_REVISION_HISTORY_SQL = _FEED_ITEMS_SQL + """,
+accepted AS (
+  SELECT polled_at, poll_id, """ + _ITEM_COLUMNS + """
+  FROM checked WHERE poll_id IN (SELECT poll_id FROM good)),
+turns AS (
+  SELECT *, lag(headline) OVER (PARTITION BY id ORDER BY polled_at, poll_id, item_pos) AS before FROM accepted)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, headline, source,
+       polled_at AS valid_from, lead(polled_at) OVER w AS valid_to
+FROM turns WHERE before IS NULL OR before <> headline
+WINDOW w AS (PARTITION BY id ORDER BY polled_at, poll_id, item_pos)
+"""
+
 FEED_POLL_HEALTH_SQL = """
 WITH p AS (
   SELECT poll_id, polled_at, http_status, body,

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newslens.functions.partitioning import spread
+from newslens.operators.challenge import challenge_models
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
 from newslens.plans.corpus import cleaned_corpus
@@ -91,6 +92,13 @@ def score_headlines_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "sentiment", "confidence")
 
 
+def challenge_stored_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model against every stored version on the same held-out rows."""
+    model, labels = trained_model(spark, data_dir)
+    return challenge_models(spread(read_table(spark, data_dir, "holdout_predictions")),
+                            read_table(spark, data_dir, "model_labels"), model, labels)
+
+
 def rescore_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How re-scoring the stored results with the current model would change
     them: rows by stored sentiment and new sentiment, with each pair's share

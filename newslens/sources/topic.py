@@ -41,3 +41,10 @@ def read_message_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published as text files in ``folder`` and its subfolders: ``value`` alone."""
     return (spark.readStream.option("recursiveFileLookup", "true").text(folder)
             .select(F.encode("value", "UTF-8").alias("value")))
+
+
+def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages published as text files in ``folder``: ``value`` and its three fields."""
+    messages = spark.read.option("recursiveFileLookup", "true").text(folder)
+    fields = F.from_json("value", "headline string, timestamp bigint, source string")
+    return messages.select("value", fields.alias("fields")).select("value", "fields.*")
