@@ -14,10 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from newslens.plans import corpus, entry, evaluation, feed, features, reports, streams, topic, training
+from newslens.plans import (corpus, entry, evaluation, feed, features, reconciliation, reports, streams, terms, topic,
+                            training)
 from newslens.session import build_session
 
-MODULES = (corpus, features, feed, topic, reports, evaluation, training, streams, entry)
+MODULES = (corpus, features, feed, topic, reports, terms, evaluation, training, reconciliation, streams, entry)
 
 
 def jobs() -> dict:
