@@ -7,7 +7,7 @@ the frequent rest is skipped. Inside a posting list each document is compared
 with the list's hub alone, never with all others, which keeps a group of many
 thousand near copies linear. Links are confirmed on full shingle sets. Those
 that run past the hubs, between documents still apart, are then found exactly,
-by the rarest shingles of the few documents that have any candidate.
+by the rarest shingles of all documents that share even ``least_shared`` places.
 """
 
 from __future__ import annotations
@@ -142,7 +142,7 @@ def _bridges(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                coordinates: int = 32, least_matches: int = 20) -> DataFrame:
+                coordinates: int = 32, least_matches: int = 20, least_shared: int = 8) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents are linked when their sets of distinct five-word shingles (A-Z
@@ -151,9 +151,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nothing. ``component_id`` is the smallest id reachable over links; ``kept``
     marks the document that has it. Null texts count as empty; null ids are
     never the smallest unless alone. An empty table gives an empty result;
-    other columns are ignored. At the default settings the signature step
-    misses a pair of exactly 85% about once in two thousand, and closer pairs
-    practically never.
+    other columns are ignored. ``least_matches`` only decides which links the
+    signatures find; the exact step finds the others between documents that
+    share ``least_shared`` coordinates with any. At the default settings a pair
+    of exactly 80% has fewer about three times in a trillion.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -171,9 +172,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rare = (posts.join(shared, ["coordinate", "value"]).groupBy("key")
             .agg(F.array_sort(F.collect_list(F.struct("df", "coordinate", "value"))).alias("posts"),
                  F.sum("df").alias("pull"))
-            .select("key", "pull", F.explode(prefix).alias("post")).select("key", "pull", "post.*").checkpoint())
-    hubs = rare.groupBy("coordinate", "value").agg(F.max(F.struct("pull", "key")).alias("hub"))
-    stars = (rare.join(hubs, ["coordinate", "value"]).where("key != hub.key")
+            .where(F.size("posts") >= least_shared)
+            .select("key", "pull", F.explode_outer(prefix).alias("post")).select("key", "pull", "post.*").checkpoint())
+    # Documents with an empty prefix have no post here, but the exact step asks for them too.
+    near = rare.where("df is not null")
+    hubs = near.groupBy("coordinate", "value").agg(F.max(F.struct("pull", "key")).alias("hub"))
+    stars = (near.join(hubs, ["coordinate", "value"]).where("key != hub.key")
              .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
 
     asked = classes.join(rare.select("key").distinct(), "key").select(F.col("id").alias("asked")).checkpoint()
