@@ -4,7 +4,8 @@ A fixed cutoff that suits English news drops half of a German forum. Here every
 measure of a text is summarised in a mergeable KLL quantile sketch per
 language and source; the sketches give each group its own thresholds, which are
 joined back to its documents. Small groups use the sketch of their language,
-merged from those of its sources.
+merged from those of its sources. Merged sketches also bound how far a group's
+own junk can stretch its thresholds.
 """
 
 from __future__ import annotations
@@ -105,7 +106,10 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
     its words lie in repeated three-word windows. Others are kept unless a
     measure exceeds the median of their language and source by ``spread``
     times the distance from the median to the upper quartile, and by the least
-    distance in ``MEASURES``. Groups under ``least_group`` texts use their
+    distance in ``MEASURES``. The upper quartile counts only as far from the
+    median as the lower one, or as that of the language or of all texts, the
+    nearer of the two: a source with much junk keeps the threshold of its
+    clean texts. Groups under ``least_group`` texts use their
     language's thresholds. Null texts count as empty and fail; null languages
     and sources are groups of their own. All columns of ``docs`` stay; should
     it have a column ``quality``, the new one is named ``quality_``.
@@ -130,12 +134,17 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
     sketches = sketches.checkpoint().where("n > 0")
     by_lang = sketches.groupBy(F.col(f"{key}.lang").alias("of")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
-    own = sketches.join(by_lang, F.col(f"{key}.lang") == F.col("of"))
+    overall = sketches.agg(*[F.kll_merge_agg_double(m).alias(f"every_{m}") for m in MEASURES])
+    own = sketches.join(by_lang, F.col(f"{key}.lang") == F.col("of")).crossJoin(F.broadcast(overall))
 
     def limit(measure: str):
-        sketch = F.when(F.col("n") >= least_group, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + F.greatest(spread * (upper - middle), F.lit(MEASURES[measure][2]))
+        def quartiles(sketch):
+            return [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+
+        low, middle, high = quartiles(F.when(F.col("n") >= least_group, F.col(measure)).otherwise(F.col(f"all_{measure}")))
+        usual = F.least(*[upper - median for _, median, upper in map(quartiles, (f"all_{measure}", f"every_{measure}"))])
+        distance = F.least(high - middle, F.greatest(middle - low, usual))
+        return middle + F.greatest(spread * distance, F.lit(MEASURES[measure][2]))
 
     limits = texts.free_name(rows, "limits")
     own = own.select(F.col(key).alias("of"), F.struct(*[limit(m).alias(m) for m in MEASURES]).alias(limits))
