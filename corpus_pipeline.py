@@ -32,8 +32,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return _kept(docs, near_dedup.near_groups(docs))
+    """One document of each near-duplicate group, at 80% similarity."""
+    return _kept(docs, near_dedup.near_groups(docs, percent=80))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
