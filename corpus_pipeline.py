@@ -37,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials masked that a single owner holds."""
+    """All documents, with credentials masked unless they are widely copied examples."""
     return secrets.mask_live(docs, secrets.scan_secrets(docs)).withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 

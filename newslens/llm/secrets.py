@@ -96,10 +96,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_live(docs: DataFrame, scanned: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every live span of ``scan_secrets`` replaced by ``mask``; examples stay as they are."""
-    live = F.filter("spans", lambda s: s["verdict"] == "live")
+    """``docs`` with every span of ``scan_secrets`` replaced by ``mask``, but for examples.
+
+    A value that a few owners share may be a leaked key that was posted again, still live.
+    """
+    live = F.filter("spans", lambda s: s["verdict"] != "example")
     keys = free_name(docs, "text_key")
-    marked = (scanned.where(F.exists("spans", lambda s: s["verdict"] == "live"))
+    marked = (scanned.where(F.exists("spans", lambda s: s["verdict"] != "example"))
               .groupBy("text_key").agg(F.first(live).alias("live")).checkpoint()
               .select(F.col("text_key").alias(keys), F.col("live").alias(f"{keys}_live")))
 
