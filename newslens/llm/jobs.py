@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from newslens.llm import exact_dedup, near_dedup, packing, pii, quality, secrets, sharding, subword, toxicity
+from newslens.llm import exact_dedup, licenses, near_dedup, packing, pii, quality, secrets, sharding, subword, toxicity
 from newslens.sources.tables import read_table
 
 
@@ -86,3 +86,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.byte_shards(read_table(spark, data_dir, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices of every document."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("names.places").alias("n_base"), "names.first_word", "names.last_word",
+        F.array_join("names.labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("names.labels", "notices")), ",").alias("labels"), "score")

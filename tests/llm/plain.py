@@ -92,3 +92,11 @@ def near_groups(rows, percent=85):
 
 def base32_sha1(data):
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
+def license_names(text):
+    """Number of words, and (first word, label) of every licence name."""
+    w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    return len(w), sorted((i, label) for name, label in names.items() for i in range(len(w))
+                          if w[i:i + len(name.split())] == name.split())
