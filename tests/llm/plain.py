@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -100,3 +101,65 @@ def license_names(text):
     names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     return len(w), sorted((i, label) for name, label in names.items() for i in range(len(w))
                           if w[i:i + len(name.split())] == name.split())
+
+
+def conversation(turns):
+    """Findings, cheapest edits and repaired lines of (turn, role, text) rows, by trying every edit."""
+    rows = sorted(((t is not None, t or 0, " " if r is None else r, hashlib.md5((" " if x is None else x).encode()).hexdigest(),
+                    " " if x is None else x) for t, r, x in turns))
+    found, seen, faults = Counter(), set(), []
+    for _, _, role, _, text in rows:
+        body = text.strip(" \t\n\x0b\x0c\r")
+        faults.append("blank" if not body else "duplicate" if (role, text) in seen else "truncated" if body[-1] not in ".!?" else "")
+        seen.add((role, text))
+        found[faults[-1]] += 1
+    numbers = {r[1] for r in rows if r[0]}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[2][:1] + b[2][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    best = {}
+
+    def cheapest(at, last):
+        """(cost, audit, repaired lines) from row ``at`` on after role initial ``last``."""
+        if (at, last) not in best:
+            follow = "assistant" if last == "u" else "user"
+            # Two new turns at once are all that can be of use.
+            ways = [(0, "", ())] if at == len(rows) and last in ("", "a") else []
+            for new in (1, 2):
+                roles = [follow, "assistant" if follow == "user" else "user"][:new]
+                if at == len(rows) and roles[-1] == "assistant":
+                    ways.append((3 * new, "I" * new, tuple(f"{r}:" for r in roles)))
+                elif at < len(rows):
+                    ways += [(3 * new + c, "I" * new + a, tuple(f"{r}:" for r in roles) + t) for c, a, t in edits(at, roles[-1][0])]
+            best[at, last] = min(ways + (edits(at, last) if at < len(rows) else []))
+        return best[at, last]
+
+    def edits(at, last):
+        _, _, role, _, text = rows[at]
+        follow = "assistant" if last == "u" else "user"
+        c, a, t = cheapest(at + 1, last)
+        ways = [(4 + c, "D" + a, t)]
+        if faults[at] not in ("blank", "duplicate"):
+            more = 3 * (faults[at] == "truncated")
+            if role[:1] == follow[0] or role[:1] == "s" and not last:
+                c, a, t = cheapest(at + 1, role[0])
+                ways.append((more + c, "K" + a, (f"{role}:{text}", *t)))
+            c, a, t = cheapest(at + 1, follow[0])
+            ways.append((more + 3 + c, "R" + a, (f"{follow}:{text}", *t)))
+        return ways
+
+    cost, audit, lines = cheapest(0, "")
+    return (gaps, found["blank"], found["duplicate"], found["truncated"], illegal, cost, audit), "\n".join(lines)
+
+
+def hard_negatives(rows, every):
+    """(anchor, positive, rank, negative, both scores) from all pairs of (id, vector, label)."""
+    rows = [(i, [math.floor(256 * x) for x in v], label) for i, v, label in rows
+            if v is not None and label is not None and all(x is not None and math.isfinite(x) for x in v)]
+    found = set()
+    for anchor, v, label in rows:
+        if anchor % every == 0:
+            scored = sorted((-sum(a * b for a, b in zip(v, w)), i, other) for i, w, other in rows if i != anchor)
+            for p, i, _ in [s for s in scored if s[2] == label][:5]:
+                near = [s for s in scored if s[2] != label and -50 * p <= -100 * s[0] <= -95 * p][:3]
+                found |= {(anchor, i, rank + 1, s[1], -p, -s[0]) for rank, s in enumerate(near)}
+    return found
