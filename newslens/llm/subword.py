@@ -1,29 +1,31 @@
 """SentencePiece encoding and decoding for merge-type vocabularies.
 
 A text is cut where a space follows another character, because no piece of
-such a vocabulary reaches across. Each distinct part is encoded once, by an
-agenda of adjacent symbol pairs in order of score, and checked against the
-sentencepiece library in the same Arrow batch.
+such a vocabulary reaches across. Each distinct part of an Arrow batch is encoded
+once, by an agenda of adjacent symbol pairs in order of score, and checked against
+the sentencepiece library in the same batch. Arrow cuts the texts, numbers the
+distinct parts and joins their ids again, so there is no Python step per word.
 """
 
 from __future__ import annotations
 
 import hashlib
 import heapq
-import re
+from collections.abc import Iterator
 from functools import lru_cache
 from operator import add
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from newslens.llm import texts
 
 SPACE = "▁"
-_PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Encoded parts that a worker remembers; beyond them it starts afresh.
-REMEMBERED = 1_000_000
+#: Encoded parts that a worker remembers, and the most characters of one; with more parts it starts afresh.
+REMEMBERED, LONGEST = 1_000_000, 40
 
 
 class MergeVocabulary:
@@ -41,7 +43,7 @@ class MergeVocabulary:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids) or len(self.bytes) != 256:
             raise ValueError("the vocabulary needs byte pieces and no space after another character")
-        self.known: dict[str, tuple[int, bytes, str]] = {}
+        self.known: dict[str, tuple[int, str, str]] = {}
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of one part: join the best-scored adjacent pair, leftmost first, until none is a piece."""
@@ -79,28 +81,26 @@ class MergeVocabulary:
         raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode() for i in ids)
         return raw.decode().replace(SPACE, " ")
 
-    def parts(self, text: str) -> list[str]:
-        """The text's parts; each begins with the spaces before it, the first with one more."""
-        if not text:
-            return []
-        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-            return _PART.findall(SPACE + text.replace(" ", SPACE))
-        return [SPACE + word for word in text.split(" ")]
-
-    def learn(self, parts: set[str]) -> None:
-        """Encode parts that are new, and hold them against the library."""
-        new = [p for p in parts if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(parts)
+    def coded(self, parts: list[str]) -> list[tuple[int, str, str]]:
+        """Number of ids, ids joined by commas and decoded text of distinct parts; each begins with a space."""
+        known = self.known
+        new = [part for part in parts if part not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = parts
         # The library puts one space before a text itself.
-        expected = self.library.encode([p[1:].replace(SPACE, " ") for p in new if len(p) > 1], num_threads=1)
-        expected = iter(expected)
-        for part in new:
-            ids = self.encode_part(part)
-            if len(part) > 1 and ids != next(expected):
+        expected = self.library.encode([part[1:] for part in new], num_threads=1)
+        for part, told in zip(new, expected):
+            ids = self.encode_part(part.replace(" ", SPACE))
+            if ids != told and len(part) > 1:
                 raise ValueError(f"the library encodes {part!r} otherwise")
-            self.known[part] = len(ids), ",".join(map(str, ids)).encode(), self.decode_ids(ids)
+            text = self.decode_ids(ids)
+            known[part] = len(ids), ",".join(map(str, ids)), part if text == part else text
+        found = [known[part] for part in parts]
+        for part in new:
+            if len(part) > LONGEST:
+                del known[part]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -108,20 +108,35 @@ def _vocabulary(model: bytes) -> MergeVocabulary:
     return MergeVocabulary(model)
 
 
-def round_trip(texts_: list[str | None], vocabulary: MergeVocabulary) -> list[tuple[int, bytes, str]]:
-    """Per text: number of ids, decimal ids joined by commas, decoded text."""
-    found = []
-    for text in texts_:
-        parts = vocabulary.parts(text or "")
-        known = vocabulary.known
-        try:
-            coded = [known[p] for p in parts]
-        except KeyError:
-            vocabulary.learn(set(parts))
-            coded = [vocabulary.known[p] for p in parts]
-        # The space before the first part is not the text's own.
-        found.append((sum(c[0] for c in coded), b",".join([c[1] for c in coded]), "".join([c[2] for c in coded])[1:]))
-    return found
+def _parts(text: texts.Texts) -> tuple[pa.Array, np.ndarray]:
+    """All parts of texts that begin with a space, and the number of parts before each text."""
+    space = text.data == 32
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    first[text.bounds[:-1][np.diff(text.bounds) > 0]] = True
+    starts = np.flatnonzero(first)
+    cuts = pa.py_buffer(np.append(starts, len(text.data)).astype(np.int32))
+    return (pa.StringArray.from_buffers(len(starts), cuts, pa.py_buffer(text.data)),
+            np.searchsorted(starts, text.bounds).astype(np.int32))
+
+
+def round_trip(column: pa.Array, vocabulary: MergeVocabulary) -> Iterator[tuple[int, bytes, bytes]]:
+    """Per text: number of ids, decimal ids joined by commas, decoded text in UTF-8."""
+    column = pc.replace_substring(column.cast(pa.string()).fill_null(""), SPACE, " ")
+    spaced = pc.if_else(pc.equal(pc.binary_length(column), 0), "", pc.binary_join_element_wise(" ", column, ""))
+    for text in texts.slices(spaced):
+        parts, bounds = _parts(text)
+        parts = parts.dictionary_encode()
+        n_ids, ids, decoded = zip(*vocabulary.coded(parts.dictionary.to_pylist())) if len(parts) else ((), (), ())
+        before = np.concatenate(([0], np.cumsum(np.array(n_ids, dtype=np.int64)[parts.indices.to_numpy()])))
+
+        def joined(values: tuple, mark: bytes) -> pa.Array:
+            each = pa.array(values, pa.string()).cast(pa.binary()).take(parts.indices)
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), each), mark)
+
+        yield from zip(np.diff(before[bounds]).tolist(), joined(ids, b",").to_pylist(),
+                       # The space before the first part is not the text's own.
+                       (value[1:] for value in joined(decoded, b"").to_pylist()))
 
 
 def piece_digests(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
@@ -137,9 +152,9 @@ def piece_digests(docs: DataFrame, model: bytes, text_col: str = "text") -> Data
     kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
     def digest(column: pa.Array) -> pa.Array:
-        coded = round_trip(column.to_pylist(), _vocabulary(model))
         return pa.array([{"n_tokens": n, "ids_sha256": hashlib.sha256(ids).hexdigest(),
-                          "decoded_sha256": hashlib.sha256(text.encode()).hexdigest()} for n, ids, text in coded], kind)
+                          "decoded_sha256": hashlib.sha256(text).hexdigest()}
+                         for n, ids, text in round_trip(column, _vocabulary(model))], kind)
 
     run = F.arrow_udf(digest, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     return docs.withColumn(texts.free_name(docs, "pieces"), run(F.col(text_col)))

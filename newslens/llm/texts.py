@@ -42,6 +42,8 @@ class Words(NamedTuple):
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a column into runs of whole texts of about ``limit`` bytes; null texts are empty."""
+    if column.type != pa.string():
+        column = column.cast(pa.string())
     if column.null_count:
         column = column.fill_null("")
     if not len(column):
