@@ -160,40 +160,47 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     work_dir(spark)
     texts.small_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = docs.select("id", _sketch(coordinates)("text").alias("sketch")).select("id", "sketch.*").checkpoint()
-    classes = (sketches.where("key is not null").groupBy("key")
-               .agg(F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint())
-
-    posts = classes.select("key", F.posexplode("signature").alias("coordinate", "value"))
-    shared = posts.groupBy("coordinate", "value").agg(F.count("*").alias("df")).where("df > 1")
+    sketches = (docs.select("id", _sketch(coordinates)("text").alias("sketch"))
+                .select("id", "sketch.n", F.col("sketch.key").alias("digest"), "sketch.signature").checkpoint())
+    # Each distinct set gets a short key; hashing a number of eight bytes keeps it unique and puts keys in random order.
+    classes = (sketches.where("digest is not null").groupBy("digest")
+               .agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+               .withColumn("key", F.xxhash64(F.monotonically_increasing_id())).checkpoint())
+
+    posts = (classes.select("key", F.posexplode("signature").alias("coordinate", "value"))
+             .select("key", F.expr("shiftleft(bigint(coordinate), 32) | (bigint(value) & 4294967295)").alias("post")))
+    shared = posts.groupBy("post").agg(F.count("*").alias("df")).where("df > 1")
     # Coordinates that a document shares with no other come first in its prefix.
     alone = coordinates - F.size("posts")
     prefix = F.slice("posts", 1, F.greatest(coordinates - least_matches + 1 - alone, F.lit(0)))
-    rare = (posts.join(shared, ["coordinate", "value"]).groupBy("key")
-            .agg(F.array_sort(F.collect_list(F.struct("df", "coordinate", "value"))).alias("posts"),
+    rare = (posts.join(shared, "post").groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct("df", "post"))).alias("posts"),
                  F.sum("df").alias("pull"))
             .where(F.size("posts") >= least_shared)
-            .select("key", "pull", F.explode_outer(prefix).alias("post")).select("key", "pull", "post.*").checkpoint())
+            .select("key", "pull", F.explode_outer(prefix).alias("rare")).select("key", "pull", "rare.*").checkpoint())
     # Documents with an empty prefix have no post here, but the exact step asks for them too.
     near = rare.where("df is not null")
-    hubs = near.groupBy("coordinate", "value").agg(F.max(F.struct("pull", "key")).alias("hub"))
-    stars = (near.join(hubs, ["coordinate", "value"]).where("key != hub.key")
+    hubs = near.groupBy("post").agg(F.max(F.struct("pull", "key")).alias("hub"))
+    stars = (near.join(hubs, "post").where("key != hub.key")
              .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
 
-    asked = classes.join(rare.select("key").distinct(), "key").select(F.col("id").alias("asked")).checkpoint()
-    sets = (docs.join(broadcast_if_small(asked, 1_000_000), F.col("id").eqNullSafe(F.col("asked")), "leftsemi")
-            .select(_sketch(coordinates)("text").alias("sketch"), F.arrow_udf(
+    asked = (classes.join(rare.select("key").distinct(), "key")
+             .select("key", "digest", F.col("id").alias("asked")).checkpoint())
+    # Another text may have the same id, but not the same digest.
+    sets = (docs.join(broadcast_if_small(asked, 1_000_000), F.col("id").eqNullSafe(F.col("asked")))
+            .select("key", "digest", _sketch(coordinates)("text").alias("sketch"), F.arrow_udf(
                 _shingles, "shingles array<bigint>, parity array<bigint>")("text").alias("full"))
-            .select("sketch.key", "sketch.signature", "full.*").checkpoint())
+            .where(F.col("sketch.key") == F.col("digest"))
+            .select("key", "sketch.signature", "full.*").checkpoint())
     links = _confirmed(stars, sets, percent, least_matches).checkpoint()
     bridges = _confirmed(_bridges(sets, components(links), percent), sets, percent).checkpoint()
     groups = components(links.union(bridges))
 
     named = classes.join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "id", F.coalesce("component", "key").alias("component"))
+        "digest", "id", F.coalesce("component", "key").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(smallest, "component").select("key", "component_id")
-    result = (sketches.where("key is not null").join(named, "key").select("id", "n", "component_id")
-              .union(sketches.where("key is null").select("id", "n", F.col("id").alias("component_id"))))
+    named = named.join(smallest, "component").select("digest", "component_id")
+    result = (sketches.where("digest is not null").join(named, "digest").select("id", "n", "component_id")
+              .union(sketches.where("digest is null").select("id", "n", F.col("id").alias("component_id"))))
     return result.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

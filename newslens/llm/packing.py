@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -27,17 +28,32 @@ from newslens.session import work_dir
 #: How the vocabulary splits a text before it joins bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are encoded apart, as the pattern above cannot cross them.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                               ("ids_crc32", pa.int64())]))
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=split, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode(text: str, ranks: bytes) -> list[int]:
+    """Ids of a whole text."""
+    ids, at = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        # The last space of a gap belongs to the word after it.
+        end = gap.end() - (gap.end() < len(text))
+        ids += _encoding(ranks).encode_ordinary(text[at:gap.start()])
+        ids += _encoding(ranks, r"[\s\S]+").encode_ordinary(text[gap.start():end])
+        at = end
+    return ids + _encoding(ranks).encode_ordinary(text[at:])
+
+
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The rank file of a byte-level vocabulary; ``folder`` defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -57,9 +73,9 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id
     texts.small_batches(docs.sparkSession, 500)
 
     def run(column: pa.Array) -> pa.Array:
-        encoding, found = _encoding(ranks), []
+        found = []
         for text in column.to_pylist():
-            ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+            ids = np.array([*encode(text or "", ranks), end_id], dtype="<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
             found.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())}
                           for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
@@ -159,8 +175,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, id_col: str = "doc_id") -> Dat
     work_dir(spark)
     # The salt splits a length that very many pieces have into groups that one task can number.
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups))).checkpoint()
-    sizes = pieces.groupBy("length", "salt").count().checkpoint()
+    salt, number, before = (texts.free_name(pieces, name) for name in ("salt", "number", "before"))
+    columns = pieces.columns
+    pieces = pieces.withColumn(salt, F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups))).checkpoint()
+    sizes = pieces.groupBy("length", salt).agg(F.count("*").alias("count")).checkpoint()
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     rows, used, sequence = [], dict.fromkeys(counts, 0), 0
     for content, times in plan(counts, capacity):
@@ -172,14 +190,14 @@ def pack(pieces: DataFrame, capacity: int = 1024, id_col: str = "doc_id") -> Dat
         sequence += times
     # At most a few rows for each of the lengths.
     places = spark.createDataFrame(rows, "length bigint, low bigint, high bigint, copies bigint, first bigint, at bigint")
-    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy(id_col, "piece")) - 1
-    numbered = (pieces.withColumn("number", number).join(starts, ["length", "salt"])
-                .withColumn("number", F.col("number") + F.col("before")).drop("before", "salt"))
-    inside = F.col("number") - F.col("low")
+    earlier = Window.partitionBy("length").orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("length", salt, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before))
+    place = F.row_number().over(Window.partitionBy("length", salt).orderBy(id_col, "piece")) - 1
+    numbered = (pieces.withColumn(number, place).join(starts, ["length", salt])
+                .withColumn(number, F.col(number) + F.col(before)))
+    inside = F.col(f"p.{number}") - F.col("q.low")
     return (numbered.alias("p").join(F.broadcast(places.alias("q")), F.expr(
-        "p.length = q.length and p.number >= q.low and p.number < q.high"))
-        .select(*[f"p.{c}" for c in pieces.columns if c != "salt"],
-                (F.col("first") + F.floor(inside / F.col("copies"))).alias("sequence_id"),
-                (F.col("at") + inside % F.col("copies") * F.col("p.length")).alias("offset")))
+        f"p.length = q.length and p.{number} >= q.low and p.{number} < q.high"))
+        .select(*[f"p.{c}" for c in columns],
+                (F.col("q.first") + F.floor(inside / F.col("q.copies"))).alias("sequence_id"),
+                (F.col("q.at") + inside % F.col("q.copies") * F.col("p.length")).alias("offset")))

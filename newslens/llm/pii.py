@@ -24,6 +24,8 @@ CONTEXT = {
 #: Words that make a number of another nature likelier.
 AGAINST = ["version", "release", "isbn", "order no", "serial"]
 NEAR = 40
+_WORDS = {kind: re.compile(rf"(?<!\w)(?:{'|'.join(words)})(?!\w)")
+          for kind, words in [("against", AGAINST), *((kind, words) for kind, (_, words) in CONTEXT.items())]}
 _RAISE, _LOWER = 0.2, 0.3
 
 _TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -70,7 +72,7 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for start, end in _emails(text):
             yield "email", start, end
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:
@@ -91,8 +93,7 @@ def spans(text: str | None) -> list[tuple[str, int, int, float]]:
     found = []
     for kind, start, end in _confirmed(text or ""):
         around = (text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]).lower()
-        base, near = CONTEXT[kind]
-        score = base + _RAISE * any(w in around for w in near) - _LOWER * any(w in around for w in AGAINST)
+        score = CONTEXT[kind][0] + _RAISE * bool(_WORDS[kind].search(around)) - _LOWER * bool(_WORDS["against"].search(around))
         found.append((kind, start, end, round(score, 2)))
     return found
 
@@ -109,7 +110,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     numbers (mod-97), in whole texts of any length and in linear time. The score
     rises with a fitting word within 40 characters and falls with a misleading
     one; no confirmed span is dropped for its score. Null and empty texts have
-    an empty array. All columns of ``docs`` stay; should it have a column
+    an empty array; an empty table gives an empty result. All columns of ``docs`` stay; should it have a column
     ``personal``, the new one is named ``personal_``.
     """
     texts.small_batches(docs.sparkSession)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from newslens.functions.sizing import broadcast_if_small
 from newslens.llm import texts
 from newslens.session import work_dir
 
@@ -46,9 +47,12 @@ def _line_counts(text: texts.Texts, word: texts.Words) -> tuple[np.ndarray, np.n
     """Per text: lines with a word, and those of them equal to an earlier line."""
     n = len(text.bounds) - 1
     ends = np.union1d(np.flatnonzero(text.data == 10), text.bounds[1:])
+    # A line begins after the line break before it.
     starts = np.concatenate(([0], ends[:-1]))
-    starts = starts + ((starts < len(text.data)) & ~np.isin(starts, text.bounds)
-                       if len(text.data) else 0)
+    inside = starts < len(text.data)
+    broken = np.zeros(len(starts), dtype=bool)
+    broken[inside] = text.data[starts[inside]] == 10
+    starts = starts + broken
     with_word = np.unique(np.searchsorted(ends, word.starts, side="right"))
     starts, ends = starts[with_word], ends[with_word]
     owner = np.searchsorted(text.bounds, starts, side="right") - 1
@@ -111,7 +115,7 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
     nearer of the two: a source with much junk keeps the threshold of its
     clean texts. Groups under ``least_group`` texts use their
     language's thresholds. Null texts count as empty and fail; null languages
-    and sources are groups of their own. All columns of ``docs`` stay; should
+    and sources are groups of their own. An empty table gives an empty result. All columns of ``docs`` stay; should
     it have a column ``quality``, the new one is named ``quality_``.
     """
     spark = docs.sparkSession
@@ -146,10 +150,10 @@ def judge(docs: DataFrame, text_col: str = "text", group: tuple[str, str] = ("la
         distance = F.least(high - middle, F.greatest(middle - low, usual))
         return middle + F.greatest(spread * distance, F.lit(MEASURES[measure][2]))
 
-    limits = texts.free_name(rows, "limits")
-    own = own.select(F.col(key).alias("of"), F.struct(*[limit(m).alias(m) for m in MEASURES]).alias(limits))
+    limits, of = texts.free_name(rows, "limits"), texts.free_name(rows, "of")
+    own = own.select(F.col(key).alias(of), F.struct(*[limit(m).alias(m) for m in MEASURES]).alias(limits)).checkpoint()
     outlier = F.lit(False)
     for m, v in shares.items():
         outlier |= F.coalesce(v > F.col(f"{limits}.{m}"), F.lit(False))
-    return rows.join(own, F.col(key) == F.col("of"), "left").withColumn(name, F.struct(
-        f"{name}.*", failed.alias("base_failed"), (~failed & ~outlier).alias("kept"))).drop(key, limits, "of")
+    return rows.join(broadcast_if_small(own), F.col(key) == F.col(of), "left").withColumn(name, F.struct(
+        f"{name}.*", failed.alias("base_failed"), (~failed & ~outlier).alias("kept"))).drop(key, limits, of)

@@ -145,7 +145,8 @@ def piece_digests(docs: DataFrame, model: bytes, text_col: str = "text") -> Data
     ``model`` is the content of a sentencepiece BPE model with byte fallback;
     ids are the library's without begin and end ids. The digests are lowercase
     hex, of decimal ids joined by commas and of the decoded text. Null and
-    empty texts have no ids and decode to nothing. All columns of ``docs``
+    empty texts have no ids and decode to nothing; an empty table gives an empty
+    result. All columns of ``docs``
     stay; should it have a column ``pieces``, the new one is named ``pieces_``.
     """
     texts.small_batches(docs.sparkSession)

@@ -256,7 +256,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     """``docs`` with a column ``toxicity`` from 0 to 1, of each whole text alone.
 
     Null and empty texts are scored like texts without insults; without a model
-    every score is 0. All columns of ``docs`` stay; should it have a column
+    every score is 0. An empty table gives an empty result. All columns of ``docs`` stay; should it have a column
     ``toxicity``, the new one is named ``toxicity_``.
     """
     spark = docs.sparkSession
