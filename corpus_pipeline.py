@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from newslens.functions.sizing import broadcast_if_small
 from newslens.llm import exact_dedup, near_dedup, packing, quality, secrets
 from newslens.llm.texts import free_name
 from newslens.session import fresh_dir
@@ -16,29 +17,33 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.judge(docs).where(F.col(f"{name}.kept")).select(*docs.columns)
 
 
-def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents whose id ``groups`` keeps; rows that share an id stay or go together."""
-    row = free_name(docs, "row")
-    return docs.join(groups.where("kept").select(F.col("doc_id").alias(row)).distinct(),
-                     F.col("doc_id").eqNullSafe(F.col(row)), "leftsemi")
-
-
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each distinct text, that with the smallest id."""
-    digest = free_name(docs, "digest")
-    kept = _kept(docs, exact_dedup.exact_groups(docs, keep="smallest"))
-    # Rows that repeat both the id and the text.
-    return kept.withColumn(digest, exact_dedup.text_digest()).dropDuplicates(["doc_id", digest]).drop(digest)
+    """One document of each distinct text, that with the smallest id; rows that repeat both count as one."""
+    digest, key = free_name(docs, "digest"), free_name(docs, "key")
+    kept = exact_dedup.exact_groups(docs, keep="smallest").where("kept")
+    # One column of both, so that texts are shuffled once for the match and for the rows that repeat it.
+    both = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.col(digest))
+    kept = kept.select("doc_id", F.col("text_sha256").alias(digest)).select(both.alias(key))
+    return (docs.withColumn(digest, exact_dedup.text_digest()).withColumn(key, both)
+            .join(kept, key, "leftsemi").dropDuplicates([key]).select(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, at 80% similarity."""
-    return _kept(docs, near_dedup.near_groups(docs, percent=80))
+    """One document of each near-duplicate group, at 80% similarity; rows that share an id stay or go together."""
+    dropped, gone = near_dedup.near_groups(docs, percent=80), free_name(docs, "gone")
+    dropped = (dropped.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+               .select(F.col("doc_id").alias(gone)).checkpoint())
+    return docs.join(broadcast_if_small(dropped, 1_000_000), F.col("doc_id") == F.col(gone), "leftanti")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials masked unless they are widely copied examples."""
-    return secrets.mask_live(docs, secrets.scan_secrets(docs)).withColumn("n_chars", F.length("text")).select(*docs.columns)
+    """All documents, with credentials masked unless they are widely copied examples.
+
+    Owners are counted in the documents table as it was, because de-duplication
+    leaves one copy of a page that many owners hold.
+    """
+    scanned = secrets.scan_secrets(read_table(spark, sf_dir, "documents"))
+    return secrets.mask_live(docs, scanned).withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
