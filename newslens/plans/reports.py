@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import reports as R
+from newslens.operators import stories
 from newslens.sources.tables import read_table
 
 
@@ -57,6 +58,11 @@ def sentiment_volume_anomalies_job(spark: SparkSession, data_dir: str) -> DataFr
     return R.volume_anomalies(results(spark, data_dir))
 
 
+def story_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of reports of one headline without an hour's gap, and how many publishers carried each."""
+    return stories.story_bursts(results(spark, data_dir))
+
+
 def headline_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each headline spread: publishers carrying it and its time span."""
     return R.headline_reach(results(spark, data_dir))
@@ -185,3 +191,13 @@ SELECT source, make_timestamp(hour_ms * 1000) AS hour, rows, mean24 AS trailing_
             WHEN hour_ms - first_ms >= 86400000 AND mean24 >= 5.0 AND rows < mean24 / 4.0 THEN 'drop' END AS flag
 FROM m
 """
+
+STORY_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT headline, sentiment, confidence, ingested_at, source FROM sentiment_results),
+g AS (SELECT *, coalesce(ingested_at - lag(ingested_at) OVER w >= 3600000, true) AS begins FROM r
+      WINDOW w AS (PARTITION BY headline ORDER BY ingested_at)),
+b AS (SELECT *, sum(begins::INT) OVER (PARTITION BY headline ORDER BY ingested_at) AS burst FROM g)
+SELECT headline, min(ingested_at) AS first_at, max(ingested_at) AS last_at, count(*) AS reports,
+       count(DISTINCT source) AS sources
+FROM b GROUP BY headline, burst
+"""

@@ -18,8 +18,9 @@ from newslens.functions.partitioning import spread
 from newslens.operators.challenge import challenge_models
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
+from newslens.operators.tuning import tune_classifier
 from newslens.plans.corpus import cleaned_corpus
-from newslens.session import work_dir
+from newslens.session import fresh_dir, work_dir
 from newslens.sinks.models import load_model, save_model
 from newslens.sources.tables import read_table
 
@@ -66,6 +67,14 @@ def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
+def tune_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated scores of each regularisation strength; the model with the best one is saved."""
+    model, report = tune_classifier(cleaned_corpus(spark, data_dir))
+    if model:
+        save_model(model, fresh_dir(spark, "tuned-models"))
+    return report
+
+
 def fit_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted classifier's per-class parameters: intercept, coefficient norm
     and non-zero coefficient count, one row per trained label."""
