@@ -20,17 +20,18 @@ def _payload(records: DataFrame) -> Column:
     """
     text = F.expr("make_valid_utf8(CAST(value AS STRING))")
     framed = F.concat(F.lit("["), text, F.lit(f',{{"source":"{_END}"}}]'))
-    parsed = F.from_json(framed, "array<struct<headline:variant,timestamp:bigint,source:string>>", _STRICT)
+    parsed = F.from_json(framed, "array<struct<headline:variant,timestamp:bigint,source:variant>>", _STRICT)
 
     def typed(items: Column) -> Column:
-        headline = F.get(items, F.lit(0))["headline"]
+        headline, source = (F.get(items, F.lit(0))[name] for name in ("headline", "source"))
         kind = F.schema_of_variant(headline)
         plain = (kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
         return F.struct(F.when(plain, F.try_variant_get(headline, "$", "string")).alias("headline"),
                         F.get(items, F.lit(0))["timestamp"].alias("timestamp"),
-                        F.get(items, F.lit(0))["source"].alias("source"))
+                        F.when(F.schema_of_variant(source) == "STRING", F.try_variant_get(source, "$", "string")).alias("source"))
 
-    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, F.lit(1))["source"] == _END))
+    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (
+        F.try_variant_get(F.get(items, F.lit(1))["source"], "$", "string") == _END))
     return F.get(F.transform(whole, typed), F.lit(0)).cast(NEWS_JSON)
 
 

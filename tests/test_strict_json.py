@@ -6,6 +6,7 @@ from newslens.functions.timefmt import millis_to_timestamp
 from newslens.operators.feed import decode_feed, feed_poll_health
 from newslens.operators.topic import parse_news
 from newslens.operators.training import fit_partitions
+from newslens.sources.corpus import read_corpus_csv
 
 ITEM = '{"id":1,"headline":"a","datetime":2,"source":"s"}'
 
@@ -29,6 +30,26 @@ def test_feed_body(spark, body, outcome):
     assert decode_feed(polls).count() == (outcome == "accepted")
 
 
+@pytest.mark.parametrize("source, kept", [('"s"', "s"), ("3", None), ("true", None), ("null", None), ('["s"]', None)])
+def test_mistyped_source_is_null(spark, source, kept):
+    value = bytearray(f'{{"headline":"a","source":{source}}}'.encode())
+    row = parse_news(spark.createDataFrame([(value,)], "value binary"), keep=[]).first()
+    assert (row.text, row.source) == ("a", kept)
+
+
+def test_repeated_ignored_keys_are_accepted(spark):
+    body = '[{"id":1,"headline":"a","datetime":2,"source":"s","x":1,"x":{"y":1,"y":2}}]'  # an invented body
+    polls = spark.createDataFrame([(1, None, 200, body)], "poll_id int, polled_at timestamp, http_status int, body string")
+    assert decode_feed(polls).first().headline == "a"
+
+
+def test_csv_keeps_private_characters(spark, scratch):
+    with open(f"{scratch}/corpus.csv", "w", encoding="utf-8") as file:
+        file.write('Sentence,Sentiment\n\ue000,neutral\n,"\ue000"\n"",x\n')
+    assert [tuple(r) for r in read_corpus_csv(spark, f"{scratch}/corpus.csv").collect()] == [
+        ("\ue000", "neutral"), (None, "\ue000"), ("", "x")]
+
+
 def test_time_beyond_the_range_is_null(spark):
     df = spark.createDataFrame([(-2 ** 63,), (0,)], "ms long").select(millis_to_timestamp("ms").alias("t"))
     assert [r.t is None for r in df.collect()] == [True, False]
