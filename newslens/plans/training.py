@@ -18,7 +18,7 @@ from newslens.functions.partitioning import spread
 from newslens.operators.challenge import challenge_models
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
-from newslens.operators.tuning import tune_classifier
+from newslens.operators.tuning import suspect_labels, tune_classifier
 from newslens.plans.corpus import cleaned_corpus
 from newslens.session import fresh_dir, work_dir
 from newslens.sinks.models import load_model, save_model
@@ -75,6 +75,11 @@ def tune_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def suspect_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus sentences with the chance of their label, those whose label is probably wrong ranked first."""
+    return suspect_labels(cleaned_corpus(spark, data_dir))
+
+
 def fit_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted classifier's per-class parameters: intercept, coefficient norm
     and non-zero coefficient count, one row per trained label."""

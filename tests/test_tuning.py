@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from newslens.operators.calibration import confidence_curves
-from newslens.operators.tuning import tune_classifier, with_fold
+from newslens.operators.tuning import suspect_labels, tune_classifier, with_fold
 from newslens.plans.corpus import cleaned_corpus
 
 
@@ -28,6 +28,21 @@ def test_tuning_chooses_the_best_setting(spark, sf001):
     assert empty is None and report.count() == 1
 
 
+def test_planted_wrong_labels_are_suspect(spark, sf001):
+    corpus = cleaned_corpus(spark, sf001).where(F.col("label").isin("neutral", "positive", "negative"))
+    planted = F.crc32("text") % 100 == 7
+    wrong = F.when(F.col("label") == "neutral", "positive").otherwise("neutral")
+    rows = corpus.withColumn("label", F.when(planted, wrong).otherwise(F.col("label"))).withColumn("planted", planted)
+    found = suspect_labels(rows).join(rows.dropDuplicates(["text", "label"]), ["text", "label"])
+    seen = [(r.planted, r.suggested is not None, r["rank"], r.copies) for r in found.collect()]
+    assert sum(s[3] for s in seen) == rows.count()
+    hits = [s[1] for s in seen if s[0]]
+    assert hits and sum(hits) >= 0.6 * len(hits)
+    assert sum(s[1] for s in seen) < 0.05 * len(seen)
+    assert sorted(s[2] for s in seen if s[1]) == list(range(1, 1 + sum(s[1] for s in seen)))
+    assert suspect_labels(rows.where("false")).count() == 0
+
+
 def test_confidence_curves_equal_plain_merging(spark, sf001):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     labels = {(r.model_version, r.label): r.label_index for r in read("model_labels").collect()}
