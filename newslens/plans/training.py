@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newslens.functions.partitioning import spread
 from newslens.operators.challenge import challenge_models
+from newslens.operators.explain import explain_predictions
 from newslens.operators.scoring import rescore_results, score_to_results
 from newslens.operators.training import model_labels, train_model
 from newslens.operators.tuning import suspect_labels, tune_classifier
@@ -106,6 +107,12 @@ def score_headlines_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "sentiment", "confidence")
 
 
+def explain_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored held-out headline, the terms that moved its class most."""
+    model, labels = trained_model(spark, data_dir)
+    return explain_predictions(spread(read_table(spark, data_dir, "holdout_predictions")), model, labels)
+
+
 def challenge_stored_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model against every stored version on the same held-out rows."""
     model, labels = trained_model(spark, data_dir)
