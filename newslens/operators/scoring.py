@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, functions as F
 
 from newslens.schemas import RESULT_COLUMNS
@@ -12,13 +14,29 @@ from newslens.schemas import RESULT_COLUMNS
 UNKNOWN = "unknown"
 
 
+def with_dense_coefficients(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same classifier with its coefficients stored densely, which gives equal scores faster.
+
+    A fitted model stores them sparsely when many hash buckets are unused. Each
+    row is then compared with every stored coefficient; a dense matrix is read
+    only at the row's own few terms.
+    """
+    fitted = model._java_obj
+    coefficients = fitted.coefficientMatrix()
+    dense = LogisticRegressionModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", model.uid, coefficients.toDense(),
+        fitted.interceptVector(), fitted.numClasses(), coefficients.numRows() > 1))
+    return model._copyValues(dense)
+
+
 def serving_model(model: PipelineModel) -> PipelineModel:
-    """The fitted pipeline without its label indexer.
+    """The fitted pipeline without its label indexer, its classifier's coefficients dense.
 
     Unlabelled rows can then be scored as they are; a placeholder label would
     be silently dropped by the indexer whenever the model never saw it.
     """
-    return PipelineModel([s for s in model.stages if not isinstance(s, StringIndexerModel)])
+    return PipelineModel([with_dense_coefficients(s) if isinstance(s, LogisticRegressionModel) else s
+                          for s in model.stages if not isinstance(s, StringIndexerModel)])
 
 
 def label_at(labels: list[str], index: Column) -> Column:

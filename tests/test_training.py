@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -83,3 +84,14 @@ def test_to_results_keeps_the_table_columns(spark):
                                "headline string, sentiment string, confidence double, ingested_at long, "
                                "source string, other string")
     assert S.to_results(df).columns == ["headline", "sentiment", "confidence", "ingested_at", "source"]
+
+
+def test_served_coefficients_are_dense_and_score_alike(spark, small_model):
+    model = small_model[0]
+    served = S.serving_model(model)
+    assert type(model.stages[-1].coefficientMatrix).__name__ == "SparseMatrix"
+    assert type(served.stages[-1].coefficientMatrix).__name__ == "DenseMatrix"
+    features = PipelineModel(served.stages[:-1]).transform(spark.createDataFrame([(t[0],) for t in TEN] + [("",)], "text string"))
+    found, plain = (m.stages[-1].transform(features).select("text", "rawPrediction", "probability", "prediction").collect()
+                    for m in (served, model))
+    assert found == plain
