@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from newslens.functions.sizing import broadcast_if_small
 from newslens.functions.timefmt import utc_date
 from newslens.operators.features import MIN_DOC_FREQ, remove_stop_words, tokenize
 from newslens.operators.reports import distinct_rows
+from newslens.session import work_dir
+
+# Terms that go to every task at most: some 50 MB.
+BROADCAST_TERMS = 500_000
 
 
 def trending_terms(results: DataFrame, top: int = 20, days_before: int = 7) -> DataFrame:
@@ -43,15 +48,16 @@ def vocabulary_coverage(headlines: DataFrame, term_counts: DataFrame) -> DataFra
 
     Known terms occur in at least two texts of the training corpus, whose
     ``term, doc_count`` are given.  ``blind_headlines`` hold no known term.
-    Equal headlines of a day are cut and looked up once.
+    A vocabulary of ordinary size goes to every task, so the tokens of a headline are
+    counted where they are cut, and only its number and counts are shuffled.
     """
-    known = term_counts.where(F.col("doc_count") >= MIN_DOC_FREQ).select("term", F.lit(1).alias("known"))
-    texts = headlines.groupBy("day", "text").agg(F.count(F.lit(1)).alias("n"))
-    terms = remove_stop_words(tokenize(texts)).select("day", "text", "n", F.explode_outer("filtered_tokens").alias("term"))
-    found = (terms.join(known, "term", "left").groupBy("day", "text", "n")
+    work_dir(headlines.sparkSession)
+    known = term_counts.where(F.col("doc_count") >= MIN_DOC_FREQ).select("term", F.lit(1).alias("known")).checkpoint()
+    texts = headlines.select("day", "text", F.monotonically_increasing_id().alias("id"))
+    terms = remove_stop_words(tokenize(texts)).select("day", "id", F.explode_outer("filtered_tokens").alias("term"))
+    found = (terms.join(broadcast_if_small(known, BROADCAST_TERMS), "term", "left").groupBy("day", "id")
              .agg(F.count("term").alias("tokens"), F.count("known").alias("known")))
     return (found.groupBy("day")
-            .agg(F.sum("n").alias("headlines"), F.sum(F.col("n") * F.col("tokens")).alias("tokens"),
-                 F.sum(F.col("n") * F.col("known")).alias("known_tokens"),
-                 F.sum(F.when(F.col("known") == 0, F.col("n")).otherwise(0)).alias("blind_headlines"))
+            .agg(F.count(F.lit(1)).alias("headlines"), F.sum("tokens").alias("tokens"), F.sum("known").alias("known_tokens"),
+                 F.count_if(F.col("known") == 0).alias("blind_headlines"))
             .withColumn("known_share", F.try_divide("known_tokens", "tokens")))

@@ -65,6 +65,10 @@ def test_vocabulary_coverage(spark):
     found = vocabulary_coverage(spark.createDataFrame(live, "day date, text string"),
                                 spark.createDataFrame([("profit", 2), ("rises", 1)], "term string, doc_count long"))
     assert [tuple(r) for r in found.collect()] == [(day, 4, 9, 4, 2, 4 / 9)]
+    # The tokens meet the vocabulary where they are cut: no shuffle holds terms or texts.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all("text#" not in line and "term#" not in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
 def test_challenge_counts_agree(spark, tiny, small_model, monkeypatch):
