@@ -17,8 +17,11 @@ MAX_ITER = 100
 REG_PARAM = 0.01
 TRAINED = "trained"
 # Each optimiser iteration is one Spark job over the training rows, so small
-# corpora fit fastest in few partitions; large ones use every core.
+# corpora fit fastest in few partitions; large ones use every core.  Each
+# partition also sends a gradient as large as the model in every iteration, so
+# beyond one per core they grow in size before they grow in number.
 ROWS_PER_FIT_PARTITION = 50_000
+MOST_ROWS_PER_FIT_PARTITION = 500_000
 
 
 def label_indexer(input_col: str = "label", output_col: str = "label_index") -> StringIndexer:
@@ -94,10 +97,17 @@ def evaluation_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
     return acc.unionByName(wf1).unionByName(mf1).unionByName(per)
 
 
-def fit_partitions(weights: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
-    """Partitions for the rows that the class counts in ``weights`` add up to, without an upper limit."""
+def fit_partitions(weights: DataFrame, rows_per_partition: int | None = None) -> int:
+    """Partitions for the rows that the class counts in ``weights`` add up to, without an upper limit.
+
+    By default one per ``ROWS_PER_FIT_PARTITION`` rows up to the number of cores, and
+    more only where they would exceed ``MOST_ROWS_PER_FIT_PARTITION`` rows.
+    """
     rows = weights.agg(F.sum("count")).first()[0] or 0
-    return max(1, -(-rows // rows_per_partition))
+    if rows_per_partition:
+        return max(1, -(-rows // rows_per_partition))
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(-(-rows // ROWS_PER_FIT_PARTITION), cores), -(-rows // MOST_ROWS_PER_FIT_PARTITION))
 
 
 def train_model(corpus: DataFrame, seed: int = DEFAULT_SEED,
@@ -105,8 +115,8 @@ def train_model(corpus: DataFrame, seed: int = DEFAULT_SEED,
     """Split the cleaned corpus, weight the training rows, fit, and evaluate.
 
     Returns ``(model, metrics)``.  The weighted training split is persisted
-    because every fitting pass reads it, in one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows. The class counts are computed once, for the
+    because every fitting pass reads it, in as many partitions as
+    :func:`fit_partitions` says. The class counts are computed once, for the
     row count and the weights.
     """
     split = split_train_test(corpus, test_fraction, seed)

@@ -58,3 +58,10 @@ def test_time_beyond_the_range_is_null(spark):
 def test_fit_partitions_grow_with_the_rows(spark):
     weights = spark.createDataFrame([("a", 10 ** 9), ("b", 1)], "label string, count long")
     assert fit_partitions(weights, 50_000) == 20_001
+
+
+def test_fit_partitions_fill_the_cores_before_they_multiply(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [0, 50_001, cores * 400_000, cores * 500_000 + 1]
+    found = [fit_partitions(spark.createDataFrame([("a", n)], "label string, count long")) for n in sizes]
+    assert found == [1, min(2, cores), cores, cores + 1]
