@@ -13,6 +13,7 @@ from newslens.functions.ordering import dense_positions
 from newslens.operators.corpus import DEFAULT_SEED, attach_weights, class_weights
 from newslens.operators.evaluation import predicted_index
 from newslens.operators.reports import SENTIMENTS
+from newslens.operators.scoring import with_dense_coefficients
 from newslens.operators.training import build_pipeline, classifier, fit_classifier, fit_partitions, label_indexer
 from newslens.session import work_dir
 
@@ -70,7 +71,7 @@ def tune_classifier(corpus: DataFrame, reg_params: tuple[float, ...] = REG_PARAM
     found: dict[float, list[tuple[float, float]]] = {r: [] for r in reg_params}
     for labels, train, test in _folds(rows, folds):
         for reg_param in reg_params:
-            predicted = classifier(reg_param=reg_param).fit(train).transform(test)
+            predicted = with_dense_coefficients(classifier(reg_param=reg_param).fit(train)).transform(test)
             # At most nine rows.
             counts = predicted.groupBy("label", predicted_index().alias("index")).count().collect()
             found[reg_param].append(_scores({(r["label"], labels[r["index"]]): r["count"] for r in counts}))
@@ -101,7 +102,8 @@ def suspect_labels(corpus: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED)
     judged = rows.select("text", "label", F.lit(None).cast("map<string,double>").alias("chance")).limit(0)
     for labels, train, test in _folds(rows, folds):
         chances = F.map_from_arrays(F.array(*map(F.lit, labels)), vector_to_array("probability"))
-        judged = judged.union(classifier().fit(train).transform(test).select("text", "label", chances.alias("chance")).checkpoint())
+        scored = with_dense_coefficients(classifier().fit(train)).transform(test)
+        judged = judged.union(scored.select("text", "label", chances.alias("chance")).checkpoint())
     own = F.coalesce(F.try_element_at("chance", F.col("label")), F.lit(0.0))
     judged = (judged.groupBy("text", "label").agg(F.count("*").alias("copies"), F.first("chance").alias("chance"))
               .withColumn("label_probability", own).checkpoint())
