@@ -12,27 +12,36 @@ _END = "~end~"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _payload(records: DataFrame) -> Column:
-    """The value bytes read as one complete news JSON object (a struct column), else null.
+def _framed(records: DataFrame) -> Column:
+    """The value bytes read as an array of the news JSON object and a marker.
 
     The parser stops after the first value it needs.  Inside an array with a
     marker behind it, the object must end where the bytes do.
     """
     text = F.expr("make_valid_utf8(CAST(value AS STRING))")
     framed = F.concat(F.lit("["), text, F.lit(f',{{"source":"{_END}"}}]'))
-    parsed = F.from_json(framed, "array<struct<headline:variant,timestamp:bigint,source:variant>>", _STRICT)
+    return F.from_json(framed, "array<struct<headline:variant,timestamp:bigint,source:variant>>", _STRICT)
+
+
+def _is_whole(items: Column) -> Column:
+    """Whether exactly one object stands before the marker."""
+    return (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1))["source"], "$", "string") == _END)
 
-    def typed(items: Column) -> Column:
-        headline, source = (F.get(items, F.lit(0))[name] for name in ("headline", "source"))
-        kind = F.schema_of_variant(headline)
-        plain = (kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-        return F.struct(F.when(plain, F.try_variant_get(headline, "$", "string")).alias("headline"),
-                        F.get(items, F.lit(0))["timestamp"].alias("timestamp"),
-                        F.when(F.schema_of_variant(source) == "STRING", F.try_variant_get(source, "$", "string")).alias("source"))
 
-    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (
-        F.try_variant_get(F.get(items, F.lit(1))["source"], "$", "string") == _END))
-    return F.get(F.transform(whole, typed), F.lit(0)).cast(NEWS_JSON)
+def _typed(items: Column) -> Column:
+    """The news fields of the first object, a mistyped one null."""
+    headline, source = (F.get(items, F.lit(0))[name] for name in ("headline", "source"))
+    kind = F.schema_of_variant(headline)
+    plain = (kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.struct(F.when(plain, F.try_variant_get(headline, "$", "string")).alias("headline"),
+                    F.get(items, F.lit(0))["timestamp"].alias("timestamp"),
+                    F.when(F.schema_of_variant(source) == "STRING", F.try_variant_get(source, "$", "string")).alias("source"))
+
+
+def _payload(records: DataFrame) -> Column:
+    """The value bytes read as one complete news JSON object (a struct column), else null."""
+    whole = F.filter(F.array(_framed(records)), _is_whole)
+    return F.get(F.transform(whole, _typed), F.lit(0)).cast(NEWS_JSON)
 
 
 def parse_news(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -58,17 +67,18 @@ def drop_empty_text(parsed: DataFrame, col: str = "text") -> DataFrame:
 def parse_news_topic(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """:func:`parse_news` keeping only records with a non-empty headline.
 
-    The filter is applied inside ``inline`` over a one-element array.  A plain
-    ``where`` on the parsed column would be pushed below the parse by the
-    optimiser and parse every value three times (twice for the filter, once
-    for the output); this way each value is parsed once.
+    A plain ``where`` on the parsed column would be pushed below the parse by
+    the optimiser and parse every value three times (twice for the filter,
+    once for the output).  No filter is pushed below ``explode``, so over
+    one-element arrays each value is parsed once and its fields are read once,
+    both in generated code, which a filter inside the array would not be.
     """
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
-    kept = F.filter(F.array(_payload(records)),
-                    lambda d: d["headline"].isNotNull() & (F.length(d["headline"]) > 0))
-    return (records.select(*keep, F.inline(kept))
-            .select(*keep, F.col("headline").alias("text"), F.col("timestamp").alias("ingested_at"),
-                    "source"))
+    items = records.select(*keep, F.explode(F.array(_framed(records))).alias("_items")).where(_is_whole(F.col("_items")))
+    return (items.select(*keep, F.explode(F.array(_typed(F.col("_items")).cast(NEWS_JSON))).alias("_d"))
+            .where(F.length("_d.headline") > 0)
+            .select(*keep, F.col("_d.headline").alias("text"), F.col("_d.timestamp").alias("ingested_at"),
+                    F.col("_d.source").alias("source")))
 
 
 def check_results(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -147,3 +147,9 @@ def test_ingest_gaps_use_utc_hours_and_successors(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == [int(base.timestamp()) // 3600, int(base.timestamp()) // 3600 + 1]
     assert sorted((p, n, g) for p, _, n, g in got) == [(0, 1, None), (0, 2, 120000), (1, 1, None)]
+
+
+def test_kept_records_are_read_in_generated_code(spark):
+    plan = TP.parse_news_topic(topic_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+    assert plan.count("~end~}") + plan.count('"~end~"}') == 1  # each value is parsed once
