@@ -29,14 +29,19 @@ def with_dense_coefficients(model: LogisticRegressionModel) -> LogisticRegressio
     return model._copyValues(dense)
 
 
+def with_dense_classifier(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline with its classifier's coefficients stored densely."""
+    return PipelineModel([with_dense_coefficients(s) if isinstance(s, LogisticRegressionModel) else s
+                          for s in model.stages])
+
+
 def serving_model(model: PipelineModel) -> PipelineModel:
     """The fitted pipeline without its label indexer, its classifier's coefficients dense.
 
     Unlabelled rows can then be scored as they are; a placeholder label would
     be silently dropped by the indexer whenever the model never saw it.
     """
-    return PipelineModel([with_dense_coefficients(s) if isinstance(s, LogisticRegressionModel) else s
-                          for s in model.stages if not isinstance(s, StringIndexerModel)])
+    return with_dense_classifier(PipelineModel([s for s in model.stages if not isinstance(s, StringIndexerModel)]))
 
 
 def label_at(labels: list[str], index: Column) -> Column:

@@ -12,6 +12,7 @@ from newslens.operators import evaluation as ev
 from newslens.operators import features as fx
 from newslens.operators.corpus import (DEFAULT_SEED, DEFAULT_TEST_FRACTION, attach_weights,
                                        class_weights, split_train_test)
+from newslens.operators.scoring import with_dense_classifier
 
 MAX_ITER = 100
 REG_PARAM = 0.01
@@ -76,7 +77,7 @@ def evaluation_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
     spark = test.sparkSession
     labels = model_labels(model)
     lab = labels_frame(spark, labels)
-    pred = model.transform(test.select("text", "label"))
+    pred = with_dense_classifier(model).transform(test.select("text", "label"))
     work_dir(spark)
     confusion = (
         pred.groupBy(F.col("label_index").cast("int").alias("true_index"),
