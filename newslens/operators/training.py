@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -51,8 +51,20 @@ def build_pipeline(num_features: int = fx.NUM_FEATURES, min_doc_freq: int = fx.M
 
 
 def fit_classifier(weighted_train: DataFrame, **params) -> PipelineModel:
-    """Fit the whole pipeline on ``text, label, weight`` rows."""
-    return build_pipeline(**params).fit(weighted_train)
+    """Fit the whole pipeline on ``text, label, weight`` rows.
+
+    The texts are split and hashed once; every fitting pass then reads the
+    persisted term counts.
+    """
+    stages = build_pipeline(**params).getStages()
+    first = next(i for i, s in enumerate(stages) if isinstance(s, Estimator))
+    hashing = PipelineModel(stages[:first])
+    hashed = hashing.transform(weighted_train).select("raw_features", "label", "weight").persist()
+    try:
+        fitted = Pipeline(stages=stages[first:]).fit(hashed)
+    finally:
+        hashed.unpersist()
+    return PipelineModel([*hashing.stages, *fitted.stages])
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -115,19 +127,14 @@ def train_model(corpus: DataFrame, seed: int = DEFAULT_SEED,
                 test_fraction: float = DEFAULT_TEST_FRACTION, **params):
     """Split the cleaned corpus, weight the training rows, fit, and evaluate.
 
-    Returns ``(model, metrics)``.  The weighted training split is persisted
-    because every fitting pass reads it, in as many partitions as
-    :func:`fit_partitions` says. The class counts are computed once, for the
-    row count and the weights.
+    Returns ``(model, metrics)``.  The weighted training split is fitted in as
+    many partitions as :func:`fit_partitions` says. The class counts are
+    computed once, for the row count and the weights.
     """
     split = split_train_test(corpus, test_fraction, seed)
     train = split.where(F.col("split") == "train").select("text", "label")
     test = split.where(F.col("split") == "test").select("text", "label")
     work_dir(train.sparkSession)
     weights = class_weights(train).checkpoint()
-    weighted = attach_weights(train, weights).repartition(fit_partitions(weights)).persist()
-    try:
-        model = fit_classifier(weighted, **params)
-    finally:
-        weighted.unpersist()
+    model = fit_classifier(attach_weights(train, weights).repartition(fit_partitions(weights)), **params)
     return model, evaluation_metrics(model, test)

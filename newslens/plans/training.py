@@ -37,10 +37,14 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(work_dir(spark), "models", key)
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str], DataFrame]:
-    """Train on the corpus in ``data_dir``, save model and labels, return the metrics."""
+def train_and_save(spark: SparkSession, data_dir: str,
+                   folder: str | None = None) -> tuple[PipelineModel, list[str], DataFrame]:
+    """Train on the corpus in ``data_dir``, save model and labels, return the metrics.
+
+    ``folder`` is the corpus's :func:`model_folder` where the caller knows it already.
+    """
     model, metrics = train_model(cleaned_corpus(spark, data_dir))
-    folder = model_folder(spark, data_dir)
+    folder = folder or model_folder(spark, data_dir)
     save_model(model, folder)
     labels = model_labels(model)
     _models[folder] = (model, labels)
@@ -58,7 +62,7 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, li
     except Exception as error:
         if "does not exist" not in str(error):  # only a missing model is trained afresh
             raise
-    model, labels, _ = train_and_save(spark, data_dir)
+    model, labels, _ = train_and_save(spark, data_dir, folder)
     return model, labels
 
 

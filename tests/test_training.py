@@ -3,11 +3,14 @@
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from newslens.operators import scoring as S
-from newslens.operators.training import build_pipeline, fit_classifier, model_labels, train_model
+from newslens.operators.training import (build_pipeline, evaluation_metrics, fit_classifier, model_labels,
+                                         train_model)
 from newslens.operators.corpus import clean_corpus
 from newslens.sinks.models import load_model, save_model
 
@@ -95,3 +98,30 @@ def test_served_coefficients_are_dense_and_score_alike(spark, small_model):
     found, plain = (m.stages[-1].transform(features).select("text", "rawPrediction", "probability", "prediction").collect()
                     for m in (served, model))
     assert found == plain
+
+
+def test_fitting_passes_read_hashed_terms_from_memory(spark, monkeypatch):
+    seen, plain = [], IDF._fit
+
+    def fit(self, df):
+        seen.append((df.columns, df.storageLevel.useMemory))
+        return plain(self, df)
+
+    monkeypatch.setattr(IDF, "_fit", fit)
+    df = spark.createDataFrame([(t[0], "a" if i % 2 else "b", 1.0) for i, t in enumerate(TEN)], "text string, label string, weight double")
+    assert len(fit_classifier(df).stages) == 6
+    assert seen == [(["raw_features", "label", "weight"], True)]
+
+
+def test_evaluation_reads_dense_coefficients(spark, small_model, monkeypatch):
+    seen, plain = [], LogisticRegressionModel._transform
+
+    def transform(self, df):
+        seen.append(type(self.coefficientMatrix).__name__)
+        return plain(self, df)
+
+    monkeypatch.setattr(LogisticRegressionModel, "_transform", transform)
+    model, labels, _ = small_model
+    found = evaluation_metrics(model, spark.createDataFrame([(t[0], labels[0]) for t in TEN], "text string, label string"))
+    assert found.count() == 3 + len(labels)
+    assert seen == ["DenseMatrix"]
