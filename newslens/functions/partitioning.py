@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# With this many splits a core, uneven and empty ones even out as tasks follow each other.
+SPLITS_PER_CORE = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions (default:
-    the cluster's parallelism) when it has fewer, before CPU-heavy row work.
+    """Deal ``df`` evenly over at least ``min_partitions`` partitions (default:
+    the cluster's parallelism) before CPU-heavy row work.
 
-    Parquet splits no finer than a row group, so a small table of one or two
-    row groups would be scored by one or two tasks.  Large inputs already
-    have many splits and pass through unchanged, without a shuffle.
+    Parquet splits no finer than a row group, but Spark cuts files by bytes:
+    a file of a few large row groups gives a partition for every core, most
+    of them without rows, and a few tasks would score everything.  Only inputs
+    with several splits for each core pass through unchanged, without a shuffle.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
+    splits = df.rdd.getNumPartitions()
+    if splits < n:
         return df.repartition(n)
-    return df
+    return df.repartition(n * SPLITS_PER_CORE) if splits < n * SPLITS_PER_CORE else df
